@@ -28,6 +28,11 @@ def sf001() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return f"{data_root()}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
