@@ -9,7 +9,7 @@ from adpulse.operators.attribution import attribute_impressions, clicks_with_con
 from adpulse.operators.facts import campaign_facts, rollup_facts
 from adpulse.operators.metrics import cold_metric, tier
 from adpulse.plans.sessions import sessionize_by_arrival, sessionize_users
-from adpulse.sources.log import clickstream_columns
+from adpulse.sources.log import decode_clickstream_payloads
 
 BASE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -169,7 +169,7 @@ PAYLOADS = [
 
 
 def test_clickstream_payloads(spark):
-    df = spark.createDataFrame([(p,) for p, _, _ in PAYLOADS], "payload string")
-    cols = clickstream_columns(F.col("payload"))
-    got = df.select(cols["reason"].alias("reason"), cols["user_id"].alias("user_id")).collect()
+    rows = [(i, p) for i, (p, _, _) in enumerate(PAYLOADS)]
+    df = spark.createDataFrame(rows, "i int, payload string")
+    got = decode_clickstream_payloads(df).orderBy("i").select("reason", "user_id").collect()
     assert [(r.reason, r.user_id) for r in got] == [(r, u) for _, r, u in PAYLOADS]
