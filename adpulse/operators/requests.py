@@ -12,7 +12,7 @@ from adpulse.operators.metrics import activity_intervals, user_activity, users_i
 ENDPOINTS = tuple(METRIC_BY_ENDPOINT)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, max_days: int | None = None) -> DataFrame:
     """Add parsed ``start``/``end`` dates and the first ``error`` that applies.
 
     missing_tenant, blank_campaign (empty after trimming spaces),
@@ -30,6 +30,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
              .when(~F.col("metric").isin(*ENDPOINTS), F.lit("unknown_metric"))
              .when(bad_date, F.lit("bad_date"))
              .when(start > end, F.lit("start_after_end")))
+    if max_days is not None:
+        error = error.when(F.datediff(end, start) + 1 > max_days, F.lit("span_too_long"))
     return parsed.withColumn("error", error)
 
 
