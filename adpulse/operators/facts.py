@@ -21,7 +21,7 @@ def campaign_facts(events: DataFrame, window: str | int = "30 minutes") -> DataF
     """
     base = events.where(F.col("campaign_id").isNotNull() & F.col("ts").isNotNull())
     imps = (base.where(F.col("event_type") == F.lit(AD_IMPRESSION))
-            .select(*CLICK_COLS).dropDuplicates(["event_id"])
+            .select(*CLICK_COLS).distinct()
             .withColumn("metric_type", F.lit("impressions")))
     clicks = clicks_with_conversion(
         events, window, clicks=base.where(F.col("event_type") == F.lit(AD_CLICK)).select(*CLICK_COLS))

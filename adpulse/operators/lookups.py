@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import DAY_US, floor_div
+from adpulse.operators.dedup import drop_copies
 
 _T, _B, _V, _SIDE = "_t", "_b", "_v", "_side"
 
@@ -39,8 +40,8 @@ def _split_probes(probes: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFr
 def _finish(keyed: DataFrame, unkeyed: DataFrame, out: str, dtype,
             dedup_id: str | None, keys: list[str]) -> DataFrame:
     if dedup_id:
-        keyed = keyed.dropDuplicates([*keys, _B, dedup_id])
-        unkeyed = unkeyed.dropDuplicates([dedup_id])
+        keyed = drop_copies(keyed, [*keys, _B, dedup_id])
+        unkeyed = drop_copies(unkeyed, [dedup_id])
     keyed = keyed.drop(_B)
     unkeyed = unkeyed.withColumn(out, F.lit(None).cast(dtype))
     return keyed.unionByName(unkeyed.select(*keyed.columns))
