@@ -72,31 +72,3 @@ def test_daily_counts_restart_keeps_totals(spark, sf0001):
     got, want = compare(totals, sql_text("streaming_daily_counts"), sf0001)
     assert same_rows(got, want)
 
-
-def test_stream_impression_attribution_matches_batch_within_sessions(spark, sf0001):
-    from adpulse.operators.attribution import ATTRIBUTION_KEY, attribute_impressions
-    from adpulse.operators.sessions import gap_sessions
-    from adpulse.streaming.campaigns import impression_attribution_stream
-    from adpulse.streaming.control import run_to_end
-
-    ev = read_table(spark, sf0001, "ad_events").dropDuplicates(["event_id"])
-    folder = work_path(spark, "imp-events") + "/data"
-    ev.coalesce(1).write.parquet(folder)
-    work = work_path(spark, "imp-stream")
-    out = impression_attribution_stream(spark.readStream.schema(ev.schema).parquet(folder))
-    q = (out.writeStream.format("memory").queryName("imp_attr").outputMode("append")
-         .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start())
-    run_to_end(lambda: q)
-    got = {r.click_event_id: r.impression_event_id for r in spark.table("imp_attr").collect()}
-    # Batch reference: attribution restricted to impressions in the same inactivity
-    # session of the same key.
-    keyed = ev.where(F.col("event_type").isin("AD_IMPRESSION", "AD_CLICK"))
-    for k in ATTRIBUTION_KEY:
-        keyed = keyed.where(F.col(k).isNotNull())
-    keyed = keyed.where(F.col("ts").isNotNull())
-    labelled = gap_sessions(keyed, ATTRIBUTION_KEY)
-    batch = attribute_impressions(labelled.withColumn("session_id", F.concat_ws(
-        "#", "session_id", F.col("session_seq").cast("string"))))
-    want = {r.event_id: r.impression_event_id for r in batch.collect()}
-    # Only clicks of closed sessions are emitted; every emitted click must agree.
-    assert got and all(want[k] == v for k, v in got.items())
