@@ -72,3 +72,19 @@ def test_daily_counts_restart_keeps_totals(spark, sf0001):
     got, want = compare(totals, sql_text("streaming_daily_counts"), sf0001)
     assert same_rows(got, want)
 
+
+
+def test_campaign_job_restart_does_not_double_count(spark, sf0001):
+    from adpulse.plans.streams import campaign_stream_job
+
+    work = work_path(spark, "campaign-restart")
+    first = sorted(map(tuple, campaign_stream_job(spark, sf0001, work=work).collect()))
+    again = sorted(map(tuple, campaign_stream_job(spark, sf0001, work=work).collect()))
+    assert first == again
+    got, want = compare(campaign_stream_job(spark, sf0001, work=work),
+                        sql_text("campaign_stream_job"), sf0001)
+    assert same_rows(got, want)
+    archived = spark.read.parquet(f"{work}/archive").count()
+    quarantined = spark.read.parquet(f"{work}/quarantine").count()
+    ad_records = read_table(spark, sf0001, "log_records").where(F.col("stream") == "ad-events").count()
+    assert archived + quarantined == ad_records
