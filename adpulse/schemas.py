@@ -1,7 +1,7 @@
 """Explicit schemas for every table and payload. Nothing is inferred."""
 
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, MapType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (DateType, LongType, MapType, StringType, StructField, StructType,
+                               TimestampType)
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
@@ -66,4 +66,4 @@ QUARANTINE = _struct(("seq", LongType()), ("stream", STR), ("payload", STR), ("r
 
 __all__ = ["AD_EVENTS", "LOG_RECORDS", "METRIC_INCREMENTS", "METRIC_REQUESTS", "CAMPAIGNS",
            "AD_SPEND", "TABLES", "HOT_METRICS", "SESSION_EVENT", "SESSION_SUMMARY", "ARCHIVE",
-           "QUARANTINE", "BooleanType", "IntegerType"]
+           "QUARANTINE"]
