@@ -155,3 +155,17 @@ def test_range_parameters(spark, sf0001, job):
     full = job(spark, sf0001).count()
     part = job(spark, sf0001, start="2026-04-01", end="2026-04-30").count()
     assert 0 < part <= full
+
+
+def test_compaction_keeps_the_table_and_replays_stay_no_ops(spark, sf0001):
+    from adpulse.sources.hot_table import compact
+
+    inc = read_table(spark, sf0001, "metric_increments")
+    store = work_path(spark, "compact-test")
+    upsert_increments(inc.where(F.col("batch_id") < 20), store)
+    compact(spark, store)
+    upsert_increments(inc.where(F.col("batch_id") >= 20), store)
+    upsert_increments(inc.where(F.col("batch_id") < 5), store)
+    expected = sorted(map(tuple, merge_increments(inc).select(
+        "tenant_id", "campaign_id", "metric_date", "metric_type", "value").collect()))
+    assert sorted(map(tuple, read_hot_table(spark, store).collect())) == expected
