@@ -173,3 +173,25 @@ def test_clickstream_payloads(spark):
     df = spark.createDataFrame(rows, "i int, payload string")
     got = decode_clickstream_payloads(df).orderBy("i").select("reason", "user_id").collect()
     assert [(r.reason, r.user_id) for r in got] == [(r, u) for _, r, u in PAYLOADS]
+
+
+def test_log_records_of_each_stream(spark):
+    from adpulse.sources.log import decode_log_records
+
+    # Payloads made up for the test.
+    rows = [
+        (1, "clickstream", "k", BASE, '{"userId":"u1","eventType":"view","eventTime":1000}'),
+        (2, "ad-events", "k", BASE,
+         '{"tenant_id":"t","user_id":"u","event_type":"AD_CLICK","timestamp":5,"campaign_id":"c"}'),
+        (3, "ad-events", "k", BASE, '{"tenant_id":"t","user_id":"u","event_type":"AD_CLICK",'
+                                    '"timestamp":"2026-03-05T10:00:00Z"}'),
+        (4, "ad-events", "k", BASE, '{"user_id":"u","event_type":"AD_CLICK","timestamp":5}'),
+        (5, "other-stream", "k", BASE, '{"userId":"u1","eventTime":1}'),
+    ]
+    log = spark.createDataFrame(rows, "seq long, stream string, partition_key string, "
+                                      "arrival_ts timestamp, payload string")
+    got = {r.seq: (r.valid, r.reason, r.user_id, r.campaign_id)
+           for r in decode_log_records(log).collect()}
+    assert got == {1: (True, None, "u1", None), 2: (True, None, "u", "c"),
+                   3: (False, "malformed", None, None), 4: (False, "missing_tenant", None, None),
+                   5: (False, "unknown_stream", None, None)}
