@@ -94,3 +94,31 @@ def test_latest_before_matches_pairs(spark, seed, bucket):
         F.max(F.struct(F.unix_micros("b.ts").alias("t"), (-F.col("b.event_id")).alias("neg")))
         .alias("best")).select("event_id", F.col("best.neg").alias("neg"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_users_in_ranges_matches_direct_counts(spark, seed):
+    import datetime as dt
+
+    from adpulse.operators.metrics import activity_intervals, users_in_ranges
+
+    rnd = random.Random(seed)
+    day0 = dt.date(2026, 3, 1)
+    activity = [("t", rnd.choice(["c1", "c2"]), f"u{rnd.randint(0, 30)}",
+                 day0 + dt.timedelta(days=rnd.randint(0, 40))) for _ in range(300)]
+    acts = spark.createDataFrame(activity, "tenant_id string, campaign_id string, user_id string, "
+                                           "day date")
+    ranges = []
+    for rid in range(60):
+        lo = day0 + dt.timedelta(days=rnd.randint(-5, 45)) if rnd.random() < 0.8 else None
+        hi = (lo or day0) + dt.timedelta(days=rnd.randint(0, 20)) if rnd.random() < 0.8 else None
+        ranges.append((rid, "t", rnd.choice(["c1", "c2", "c3"]), lo, hi))
+    req = spark.createDataFrame(ranges, "rid long, tenant_id string, campaign_id string, "
+                                        "lo date, hi date")
+    keys = ["tenant_id", "campaign_id"]
+    got = {r.rid: r.value for r in users_in_ranges(
+        req, activity_intervals(acts, keys), keys, "rid").collect()}
+    for rid, _, campaign, lo, hi in ranges:
+        users = {u for _, c, u, d in activity if c == campaign
+                 and (lo is None or d >= lo) and (hi is None or d <= hi)}
+        assert got.get(rid, 0) == len(users), rid
