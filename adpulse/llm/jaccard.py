@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from adpulse.llm.components import connected_components
+from adpulse.llm.runs import shared_codes
 from adpulse.llm.text import Words, mix, ragged, stored, text_blocks
 
 CROWD = 40
@@ -111,40 +112,6 @@ def _profiles(width: int, percent: int):
     return run
 
 
-def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order, those whose signature a neighbour has too, without repeated rows.
-
-    A task's first and last row may have neighbours in other tasks, so they stay.
-    """
-    last, held = None, []
-    for batch in batches:
-        signature, doc = (batch.column(c).to_numpy() for c in ("signature", "doc_id"))
-        if last is not None:
-            signature, doc = np.append(last[0], signature), np.append(last[1], doc)
-        fresh = np.append(True, (signature[1:] != signature[:-1]) | (doc[1:] != doc[:-1]))
-        fresh[0] = last is None
-        own = np.flatnonzero(fresh)
-        if not len(own):
-            continue
-        same = signature[own] == np.append(signature[0], signature[own[:-1]])
-        same[0] = last is None or signature[own[0]] == last[0]
-        keep = same | np.append(same[1:], False)
-        out = own[keep]
-        if held and same[0]:
-            yield _members(*held)
-        if len(out):
-            yield _members(signature[out], doc[out])
-        end = own[-1:]
-        held = [] if keep[-1] else [signature[end], doc[end]]
-        last = signature[end], doc[end]
-    if held:
-        yield _members(*held)
-
-
-def _members(signature: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(doc)], ["signature", "doc_id"])
-
-
 def _sets(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=2 << 20):
@@ -207,8 +174,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         _profiles(width, percent),
         "doc_id long, n_shingles long, twin long, signatures array<long>"), "profiles")
     single = profiles.select(F.explode("signatures").alias("signature"), "doc_id")
-    sorted_rows = single.repartitionByRange("signature", "doc_id").sortWithinPartitions("signature", "doc_id")
-    members = stored(spark, sorted_rows.mapInArrow(_shared, "signature long, doc_id long"), "members")
+    members = stored(spark, shared_codes(single, "signature"), "members")
     members = stored(spark, _without_crowds(members, bands), "members")
     ids = members.select("doc_id").distinct()
     ids = F.broadcast(ids) if ids.count() <= _SMALL_IDS else ids
