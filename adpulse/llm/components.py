@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.text import stored
 
 
+def smallest_reached(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of a matrix of links leads to."""
+    top = np.iinfo(np.int64).max
+    while linked.size:
+        low = np.minimum(rows, np.where(linked, columns, top).min(1))
+        high = np.minimum(columns, np.where(linked, low[:, None], top).min(0))
+        if (low == rows).all() and (high == columns).all():
+            break
+        rows, columns = low, high
+    return rows, columns
+
+
 def _point_to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Tie the neighbours of each node to the smallest one among them and the node."""
     if both_ways:

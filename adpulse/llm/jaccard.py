@@ -5,7 +5,12 @@ possible shingles are hashed into segments, more of them than such a pair can
 have differences. So the pair agrees on whole segments, and each segment's
 subset is a signature to meet by. Where the sets are small, some segments also
 give the subsets that lack one shingle; such a segment stands for two
-differences. Documents that meet are compared exactly.
+differences.
+
+Documents that meet are compared exactly, but not each with each. All are
+compared with one of them, the centre, which leaves the short list of shingles
+in which a document differs from it. Two documents differ from each other just
+where these lists do, so the lists decide on all other pairs.
 
 A signature that very many documents share costs much and says little. Each
 document may leave out as many of them as its size band has spare segments:
@@ -19,16 +24,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from adpulse.llm.components import connected_components
+from adpulse.llm.components import connected_components, smallest_reached
 from adpulse.llm.runs import shared_codes
 from adpulse.llm.text import Words, mix, ragged, stored, text_blocks
 
 CROWD = 40
-STAR_ROUNDS = 2
+BLOCK_ROWS = 1024
 _SMALL_IDS = 1_000_000
 
 
@@ -133,25 +138,56 @@ def _without_crowds(members: DataFrame, bands: Bands) -> DataFrame:
             .filter("not spared").select("signature", "doc_id"))
 
 
-def _star(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one member of each signature, another one in each turn, with the others."""
-    centre = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id", "label"))
-    centres = members.groupBy("signature").agg(centre.alias("c"))
-    return _pairs(members.join(centres, "signature").filter("label != c.label"), F.col("c.doc_id"))
-
-
-def _pairs(rows: DataFrame, other: Column) -> DataFrame:
-    return rows.select(F.least("doc_id", other).alias("a"), F.greatest("doc_id", other).alias("b")).distinct()
+def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member next to the centre of its signatures: centre, doc_id, size, differences, similar."""
+    centre = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]
+    centres = members.groupBy("signature").agg(centre.alias("centre"))
+    pairs = members.join(centres, "signature").filter("doc_id != centre").select("centre", "doc_id").distinct()
+    left = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("x"))
+    both = pairs.join(left, "centre").join(sets.withColumnRenamed("shingles", "y"), "doc_id")
+    apart = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    both = both.select("centre", "doc_id", F.size("x").alias("other"), F.size("y").alias("size"),
+                       apart.alias("differences"))
+    similar = (100 + percent) * F.size("differences").cast("long") <= (100 - percent) * (F.col("other") + F.col("size"))
+    return both.withColumn("similar", similar).drop("other")
+
+
+def _linked_around(percent: int):
+    """Links among two blocks of documents that have a centre in common."""
+    def run(rows: pa.Table) -> pa.Table:
+        docs, blocks = rows.column("doc_id").to_numpy(), rows.column("block").to_numpy()
+        sizes, near = rows.column("size").to_numpy(), rows.column("similar").to_numpy()
+        lists = rows.column("differences").combine_chunks()
+        counts = np.diff(lists.offsets.to_numpy())
+        _, element, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        line = np.repeat(np.arange(len(docs)), counts)[holders[element] > 1]
+        element = (np.cumsum(holders > 1) - 1)[element[holders[element] > 1]]
+        left, right = (np.flatnonzero(blocks == b) for b in (blocks.min(), blocks.max()))
+        common = np.zeros((len(left), len(right)), np.float32)
+        for at in range(0, int((holders > 1).sum()), 4096):
+            part = (element >= at) & (element < at + 4096)
+            held = np.zeros((len(docs), 4096), np.float32)
+            held[line[part], element[part] - at] = 1
+            common += held[left] @ held[right].T
+        apart = counts[left, None] + counts[right] - 2 * common.astype(np.int64)
+        linked = (100 + percent) * apart <= (100 - percent) * (sizes[left, None].astype(np.int64) + sizes[right])
+        linked &= ~(near[left, None] & near[right])
+        low, high = smallest_reached(linked, docs[left], docs[right])
+        a, b = np.concatenate([docs[left], docs[right]]), np.concatenate([low, high])
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+    return run
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, compared exactly."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    common, total = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * F.least(F.size("x"), F.size("y")) >= percent * F.greatest(F.size("x"), F.size("y")))
-            .filter((100 + percent) * common.cast("long") >= percent * total).select("a", "b"))
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) that compared documents have, or others that join the same documents."""
+    crowd = compared.groupBy("centre").agg(F.count("*").alias("n"), F.bool_and("similar").alias("joined"))
+    crowd = crowd.filter("n > 1 and not joined").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
+    rows = (compared.join(crowd, "centre").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    rows = rows.select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                       "block", "doc_id", "size", "similar", "differences")
+    more = rows.groupBy("centre", "low", "high").applyInArrow(_linked_around(percent), "a long, b long")
+    return compared.filter("similar").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).union(more)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -164,9 +200,6 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     smallest id that links lead to. Rows that repeat an id count as one
     document with each of its texts; rows without an id have no component.
     Only the integer ``doc_id`` and ``text`` are read.
-
-    Members of a signature are first compared with single members, in turns;
-    only those that no link joins by then are compared with one another.
     """
     spark, bands = docs.sparkSession, Bands(percent)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -181,31 +214,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = stored(spark, rows.join(ids, "doc_id", "left_semi")
                   .mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "sets")
     links = profiles.filter("doc_id != twin").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
-    tested = None
-    members = members.withColumn("label", F.col("doc_id"))
-    for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            pairs = _star(members, turn)
-        else:
-            other = members.select("signature", F.col("doc_id").alias("other"), F.col("label").alias("its"))
-            pairs = _pairs(members.join(other, "signature").filter("doc_id < other and label != its"),
-                           F.col("other"))
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(spark, pairs, "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        fresh = stored(spark, similar_pairs(pairs, sets, percent), "similar")
-        found = connected_components(links.union(fresh))
-        links = found.toDF("a", "b")
-        members = members.drop("label").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        members = members.select("signature", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-        if turn < STAR_ROUNDS:
-            mixed = members.groupBy("signature").agg(F.count("*").alias("n"), F.min("label").alias("x"),
-                                                     F.max("label").alias("y")).filter("n > 2 and x != y")
-            members = stored(spark, members.join(mixed.select("signature"), "signature", "left_semi"),
-                             "members")
-            if members.isEmpty():
-                break
+    compared = stored(spark, _compared(members, sets, percent), "compared")
+    found = connected_components(links.union(_links(compared, percent)))
     return (profiles.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 

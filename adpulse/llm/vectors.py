@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import connected_components
+from adpulse.llm.components import connected_components, smallest_reached
 from adpulse.llm.text import stored
 
 TILE_ROWS = 4096
@@ -81,13 +81,7 @@ def _links(left: _Rounded, right: _Rounded, threshold: float) -> Iterator[pa.Rec
         if not len(rows):
             continue
         linked = linked[np.ix_(rows, columns)]
-        low, high = left.ids[at + rows], right.ids[columns]
-        while True:
-            down = np.minimum(low, np.where(linked, high, high.max()).min(1))
-            across = np.minimum(high, np.where(linked, down[:, None], down.max()).min(0))
-            if (down == low).all() and (across == high).all():
-                break
-            low, high = down, across
+        low, high = smallest_reached(linked, left.ids[at + rows], right.ids[columns])
         yield _found(left.ids[at + rows], low, linked.sum(1))
         yield _found(right.ids[columns], high, linked.sum(0) * (not same))
 
