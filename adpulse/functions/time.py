@@ -64,6 +64,11 @@ def epoch_ms_to_ts(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
+def epoch_ms_in_range(ms: Column | str) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999; false for null."""
+    return F.coalesce(_col(ms).between(-62_135_596_800_000, 253_402_300_799_999), F.lit(False))
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in (fractional) seconds."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(SECOND_US))

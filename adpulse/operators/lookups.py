@@ -51,8 +51,11 @@ def range_lookup(probes: DataFrame, builds: DataFrame, keys: list[str], value: C
                  agg: Callable[[Column], Column], lo_us: int, hi_us: int, out: str,
                  probe_ts: str = "ts", build_ts: str = "ts",
                  dedup_id: str | None = None) -> DataFrame:
-    """Add ``out = agg(value)`` over builds with equal keys and time in [t + lo, t + hi].
+    """Add the value of one build with equal keys and time in [t + lo, t + hi].
 
+    With ``agg`` F.min it is the earliest such build, with F.max the latest;
+    of builds at that time, the one with the smallest or largest value. The
+    window frames only grow from row to row, so a key's bucket takes linear time.
     ``t`` is the probe's time, in microseconds. Probes with a null key part
     match nothing and get null. With ``dedup_id`` the result has one row per
     probe id (copies of a probe land in the same partition, so this costs no
@@ -71,9 +74,13 @@ def range_lookup(probes: DataFrame, builds: DataFrame, keys: list[str], value: C
                                               floor_div(F.col(_T) - F.lit(lo_us), width))))
          .withColumn(_SIDE, F.lit(1)))
     u = p.unionByName(b, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, _B).orderBy(_T).rangeBetween(lo_us, hi_us)
-    res = (u.withColumn(out, agg(F.col(_V)).over(w))
-           .where(F.col(_SIDE) == 0).drop(_T, _V, _SIDE))
+    bucket = Window.partitionBy(*keys, _B)
+    w = (bucket.orderBy(-F.col(_T)).rangeBetween(Window.unboundedPreceding, -lo_us) if agg is F.min
+         else bucket.orderBy(_T).rangeBetween(Window.unboundedPreceding, hi_us))
+    nearest = agg(F.when(F.col(_SIDE) == 1, F.struct(F.col(_T).alias("t"), F.col(_V).alias("v")))).over(w)
+    inside = (F.col("_near.t") - F.col(_T)).between(lo_us, hi_us)
+    res = (u.withColumn("_near", nearest).where(F.col(_SIDE) == 0)
+           .withColumn(out, F.when(inside, F.col("_near.v"))).drop(_T, _V, _SIDE, "_near"))
     dtype = b.schema[_V].dataType
     return _finish(res, unkeyed, out, dtype, dedup_id, keys)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,17 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder; "
                            "jobs keep their tables and stream checkpoints there")
-    root = tempfile.mkdtemp(prefix="adpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark)
     leaf = "-".join(parts + (uuid.uuid4().hex[:12],)) if parts else uuid.uuid4().hex
-    path = f"{root}/adpulse-work/{leaf}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/adpulse-work/{leaf}"

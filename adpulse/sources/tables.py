@@ -24,20 +24,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
-    A streaming file source needs a folder, so the table's folder is read
-    with a glob that admits only this table's file (or files).
+    The table may be one file or a folder of part files. A streaming source
+    does not take the path of a single file, but it takes a pattern that
+    matches only that file.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
-
-
-def read_stream_folder(spark: SparkSession, path: str, name: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files holding rows of table ``name`` as a stream."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")

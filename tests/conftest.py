@@ -17,7 +17,6 @@ def spark():
                       extra={"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1MB"})
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(scratch)
-        s.conf.set("spark.checkpoint.dir", scratch)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
