@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from adpulse.llm.text import stored
+
 BUCKETS = 1024
+SMALL_LEAVES = 100_000
 LEVELS = ("domain", "lang", "source")
 SHARE = 0.7
 #: Target weights of domains and languages; whatever is not listed weighs 1.
@@ -108,7 +111,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     reached = F.col("before") + F.sum("tokens").over(in_bucket)
     cuts = (ranked.join(filled, [*names, "bucket"]).withColumn("reached", reached)
             .filter("reached >= part").groupBy(*names).agg(F.min("place").alias("cut")))
-    plan = budgets.join(cuts, names, "left")
+    plan = stored(docs.sparkSession, budgets.join(cuts, names, "left"), "mixture-plan")
+    plan = F.broadcast(plan) if plan.count() <= SMALL_LEAVES else plan
     partly = F.when(F.col("part") > 0, F.coalesce(place <= F.col("cut"), F.lit(True))).otherwise(False)
     return (marked.join(plan, names).withColumn("uses", F.col("whole").cast("int") + partly.cast("int"))
             .filter("uses > 0").select(*docs.columns, "uses"))
