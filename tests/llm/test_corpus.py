@@ -107,6 +107,30 @@ def test_similar_groups(docs, width, percent):
     assert all(r.component_id is None for r in found if r.doc_id is None)
 
 
+def test_similar_documents_that_meet_around_another_one(spark, monkeypatch):
+    """Short texts share empty segments, so families of near copies meet strangers; all words are made up."""
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    rnd, rows = random.Random(5), []
+    for _ in range(60):
+        words = [f"w{rnd.randrange(10**6)}" for _ in range(rnd.randrange(12, 70))]
+        for _ in range(6):
+            copy = list(words)
+            for _ in range(rnd.randrange(3)):
+                copy[rnd.randrange(len(copy))] = "other"
+            rows.append((len(rows), " ".join(copy[rnd.randrange(4):])))
+    shingles = [sets(text, 5) for _, text in rows]
+    label = [i for i, _ in rows]
+    for _ in range(6):
+        for family in range(0, len(rows), 6):
+            for i in range(family, family + 6):
+                for j in range(family, family + 6):
+                    if 100 * len(shingles[i] & shingles[j]) >= 80 * len(shingles[i] | shingles[j]):
+                        label[i] = label[j] = min(label[i], label[j])
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
+    assert len(set(label)) < len(rows)
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 70), (80, 80), (90, None)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
