@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.events import AD_CLICK, AD_IMPRESSION
-from adpulse.functions.time import utc_date
+from adpulse.functions.time import duration_us, utc_date
 from adpulse.operators.attribution import clicks_with_conversion
 
 CELL = ["tenant_id", "campaign_id", "metric_date", "metric_type"]
@@ -43,8 +43,8 @@ def date_in_range(col: Column, start=None, end=None) -> Column:
     return cond
 
 
-def ts_in_dates(ts: Column, start=None, end=None) -> Column:
-    """Timestamps whose UTC date lies in the optional inclusive range.
+def ts_in_dates(ts: Column, start=None, end=None, after: str | int = 0) -> Column:
+    """Timestamps whose UTC date lies in the optional inclusive range, or less than ``after`` behind it.
 
     Written as plain comparisons with UTC midnights so that Parquet row-group
     statistics and archive partition pruning can use them.
@@ -55,6 +55,7 @@ def ts_in_dates(ts: Column, start=None, end=None) -> Column:
         cond = cond & (ts >= F.lit(lo))
     if end is not None:
         hi = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        hi += dt.timedelta(microseconds=duration_us(after))
         cond = cond & (ts < F.lit(hi))
     return cond
 
@@ -105,11 +106,7 @@ def metric_users(events: DataFrame, metric_type: str, start=None, end=None,
     if metric_type != "click_to_basket":
         return base.select("tenant_id", "campaign_id", "user_id", "ts")
     base = base.where(F.col("session_id").isNotNull())
-    carts = events
-    if end is not None:
-        horizon = dt.datetime.combine(as_date(end) + dt.timedelta(days=2), dt.time(),
-                                      dt.timezone.utc)
-        carts = events.where(F.col("ts") < F.lit(horizon))
+    carts = events.where(ts_in_dates(F.col("ts"), start, end, after=window))
     conv = clicks_with_conversion(
         carts, window, clicks=base.select("event_id", "tenant_id", "campaign_id", "user_id",
                                           "session_id", "ts"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.time import utc_date
 from adpulse.operators.facts import campaign_facts, rollup_facts
 from adpulse.operators.metrics import (CELL, as_date, date_in_range, hot_metric,
-                                       merge_increments, retain)
+                                       merge_increments, retain, ts_in_dates)
 from adpulse.plans._common import AS_OF, WINDOW, table
 from adpulse.session import work_path
 from adpulse.sources.hot_table import read_hot_table, upsert_increments, write_snapshot
@@ -63,7 +63,10 @@ def rebuild_hot_metrics(spark: SparkSession, data_dir: str, dates: list | None =
     if dates is None:
         day_df = late_dates(events)
     else:
-        day_df = spark.createDataFrame([(as_date(d),) for d in dates], "metric_date date")
+        days = [as_date(d) for d in dates]
+        day_df = spark.createDataFrame([(d,) for d in days], "metric_date date")
+        if days:
+            events = events.where(ts_in_dates(F.col("ts"), min(days), max(days), after=window))
     store = store or work_path(spark, "hot-store")
     upsert_increments(table(spark, data_dir, "metric_increments"), store)
     new = rebuilt_table(read_hot_table(spark, store), events, day_df, window).checkpoint(eager=True)
@@ -107,7 +110,10 @@ def hybrid_range_metric(spark: SparkSession, data_dir: str, start=None, end=None
                         as_of: str = AS_OF, days: int = 30, window: str = WINDOW) -> DataFrame:
     """Event counts over any range: archive days before the hot cutoff, hot days from it on."""
     cutoff = as_date(as_of) - dt.timedelta(days=days)
-    facts = rollup_facts(campaign_facts(table(spark, data_dir, "ad_events"), window), "day")
+    last = cutoff - dt.timedelta(days=1)
+    last = last if end is None else min(last, as_date(end))
+    events = table(spark, data_dir, "ad_events").where(ts_in_dates(F.col("ts"), start, last, after=window))
+    facts = rollup_facts(campaign_facts(events, window), "day")
     old = facts.where((F.col("metric_date") < F.lit(cutoff))
                       & date_in_range(F.col("metric_date"), start, end))
     new = hot_table(spark, data_dir).where((F.col("metric_date") >= F.lit(cutoff))
