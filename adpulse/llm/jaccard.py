@@ -7,10 +7,14 @@ subset is a signature to meet by. Where the sets are small, some segments also
 give the subsets that lack one shingle; such a segment stands for two
 differences.
 
-Documents that meet are compared exactly, but not each with each. All are
-compared with one of them, the centre, which leaves the short list of shingles
-in which a document differs from it. Two documents differ from each other just
-where these lists do, so the lists decide on all other pairs.
+Most documents that meet have only a common phrase or an empty segment to
+share. Short sketches tell: their distance is never above the number of
+shingles in which two sets differ. Documents whose sketches are close, or are
+joined by a chain of close ones, are gathered around one of them, the centre.
+
+Each is compared exactly with its centre, which leaves the short list of
+shingles in which it differs. Two documents differ from each other just where
+these lists do, so the lists decide on all other pairs.
 
 A signature that very many documents share costs much and says little. Each
 document may leave out as many of them as its size band has spare segments:
@@ -34,6 +38,7 @@ from adpulse.llm.text import Words, mix, ragged, stored, text_blocks
 
 CROWD = 40
 BLOCK_ROWS = 1024
+SKETCH_BITS = 1 << 17
 _SMALL_IDS = 1_000_000
 
 
@@ -50,12 +55,12 @@ class Bands:
         while low < 1 << 31:
             high = low * 100 // percent
             differences = (high + high * 100 // percent) * (100 - percent) // (100 + percent)
-            spare = differences // 20
+            spare = differences // 10
             needed = differences + 1 + spare
             deletions = np.arange(min(needed // 2, 64) + 1)
             segments = needed - deletions
             mean = low / segments
-            cost = segments + deletions * mean + 5 * segments * np.exp(-mean) * (1 + mean)
+            cost = segments + deletions * mean + 1 * segments * np.exp(-mean) * (1 + mean)
             best = int(np.argmin(cost)) if differences else 0
             for values, value in ((self.low, low), (self.high, high), (self.spare, spare),
                                   (self.segments, segments[best]), (self.deletions, deletions[best])):
@@ -99,6 +104,21 @@ class Bands:
         return code & ~np.uint64(8191) | tag
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of 2 to 4 cells a shingle, whether it holds an odd number of shingles.
+
+    Very large sets have fewer cells a shingle, which only makes the sketch say less.
+    """
+    bits = min(max(64, 1 << (2 * len(shingles)).bit_length()), SKETCH_BITS)
+    cells = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=bits) & 1).tobytes()
+
+
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch brought to ``size`` bytes, as if it had been made with so few cells."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _profiles(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, first = Bands(percent), {}
@@ -112,8 +132,9 @@ def _profiles(width: int, percent: int):
                      for s, t, i in zip(sets, twins, ids, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(twins, pa.int64()), ragged(bands.signatures(fresh, percent))],
-                ["doc_id", "n_shingles", "twin", "signatures"])
+                 pa.array(twins, pa.int64()), ragged(bands.signatures(fresh, percent)),
+                 pa.array([_sketch(s) if len(s) else None for s in fresh], pa.binary())],
+                ["doc_id", "n_shingles", "twin", "signatures", "sketch"])
     return run
 
 
@@ -138,11 +159,73 @@ def _without_crowds(members: DataFrame, bands: Bands) -> DataFrame:
             .filter("not spared").select("signature", "doc_id"))
 
 
-def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each member next to the centre of its signatures: centre, doc_id, size, differences, similar."""
+def _may_be_similar(percent: int, apart: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (100 + percent) * apart.astype(np.int64) <= (100 - percent) * (size + other)
+
+
+def _rated(percent: int):
+    """Whether each document may be similar to the centre it is listed with."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.zeros(batch.num_rows, np.int64)
+            for k, (x, y) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("x", "y")), strict=True)):
+                size = min(len(x), len(y))
+                apart[k] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()
+            near = _may_be_similar(percent, apart, *(batch.column(c).to_numpy() for c in ("other", "size")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("centre"), batch.column("doc_id"), pa.array(near)], ["centre", "doc_id", "near"])
+    return run
+
+
+def _clustered(percent: int):
+    """Centres for two blocks of documents, one for all that chains of perhaps similar ones join.
+
+    Documents near the old centre have that one in common, so they are not compared with each other.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        docs, sizes = rows.column("doc_id").to_numpy(), rows.column("size").to_numpy()
+        sketches = rows.column("sketch").to_pylist()
+        shortest = min(map(len, sketches))
+        cells = np.stack([_folded(s, shortest) for s in sketches])
+        near = np.zeros((len(docs), len(docs)), bool)
+        for k in np.flatnonzero(~rows.column("near").to_numpy()):
+            near[k] = _may_be_similar(percent, np.bitwise_count(cells ^ cells[k]).sum(1), sizes[k], sizes)
+        centres, _ = smallest_reached(near | near.T, docs, docs)
+        return pa.table({"centre": centres, "doc_id": docs})
+    return run
+
+
+def _in_blocks(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Rows of each centre in ``crowds`` (centre, n), dealt so that any two meet in one (centre, low, high)."""
+    crowds = crowds.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).select("centre", "blocks")
+    rows = (rows.join(crowds, "centre").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("other", "blocks"))
+
+
+def _gathered(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """(centre, doc_id) such that similar documents that meet have a centre in common, or one is the other's.
+
+    Documents whose sketch is far from that of all they meet are left out.
+    """
+    spark = members.sparkSession
     centre = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]
     centres = members.groupBy("signature").agg(centre.alias("centre"))
     pairs = members.join(centres, "signature").filter("doc_id != centre").select("centre", "doc_id").distinct()
+    known = profiles.filter("sketch is not null").select("doc_id", F.col("n_shingles").alias("size"), "sketch")
+    both = (pairs.join(known.withColumnRenamed("sketch", "y"), "doc_id")
+            .join(known.toDF("centre", "other", "x"), "centre"))
+    rated = stored(spark, both.mapInArrow(_rated(percent), "centre long, doc_id long, near boolean"), "rated")
+    crowds = rated.groupBy("centre").agg(F.count("*").alias("n"), F.bool_and("near").alias("near"))
+    more = (_in_blocks(rated, crowds.filter("n > 1 and not near")).join(known, "doc_id")
+            .groupBy("centre", "low", "high").applyInArrow(_clustered(percent), "centre long, doc_id long"))
+    found = rated.filter("near").select("centre", "doc_id").union(more)
+    return stored(spark, found.filter("doc_id != centre").distinct(), "gathered")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each document next to its centre: centre, doc_id, size, differences, similar."""
     left = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("x"))
     both = pairs.join(left, "centre").join(sets.withColumnRenamed("shingles", "y"), "doc_id")
     apart = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
@@ -180,12 +263,8 @@ def _linked_around(percent: int):
 
 def _links(compared: DataFrame, percent: int) -> DataFrame:
     """All links (a, b) that compared documents have, or others that join the same documents."""
-    crowd = compared.groupBy("centre").agg(F.count("*").alias("n"), F.bool_and("similar").alias("joined"))
-    crowd = crowd.filter("n > 1 and not joined").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
-    rows = (compared.join(crowd, "centre").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    rows = rows.select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                       "block", "doc_id", "size", "similar", "differences")
+    crowds = compared.groupBy("centre").agg(F.count("*").alias("n"), F.bool_and("similar").alias("joined"))
+    rows = _in_blocks(compared, crowds.filter("n > 1 and not joined"))
     more = rows.groupBy("centre", "low", "high").applyInArrow(_linked_around(percent), "a long, b long")
     return compared.filter("similar").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).union(more)
 
@@ -205,16 +284,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(spark, rows.mapInArrow(
         _profiles(width, percent),
-        "doc_id long, n_shingles long, twin long, signatures array<long>"), "profiles")
+        "doc_id long, n_shingles long, twin long, signatures array<long>, sketch binary"), "profiles")
     single = profiles.select(F.explode("signatures").alias("signature"), "doc_id")
     members = stored(spark, shared_codes(single, "signature"), "members")
     members = stored(spark, _without_crowds(members, bands), "members")
-    ids = members.select("doc_id").distinct()
+    pairs = _gathered(members, profiles, percent)
+    ids = pairs.select("doc_id").union(pairs.select("centre")).distinct()
     ids = F.broadcast(ids) if ids.count() <= _SMALL_IDS else ids
     sets = stored(spark, rows.join(ids, "doc_id", "left_semi")
                   .mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "sets")
     links = profiles.filter("doc_id != twin").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
-    compared = stored(spark, _compared(members, sets, percent), "compared")
+    compared = stored(spark, _compared(pairs, sets, percent), "compared")
     found = connected_components(links.union(_links(compared, percent)))
     return (profiles.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
