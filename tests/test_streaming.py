@@ -26,37 +26,32 @@ def _log_batch(spark, folder, batch, rows):
      .parquet(f"{folder}/batch={batch}"))
 
 
-def test_late_sessions_are_dropped_by_the_watermark(spark):
-    folder = work_path(spark, "late-log")
+def test_late_records_join_their_sessions_after_a_restart(spark):
+    folder, work = work_path(spark, "late-log"), work_path(spark, "late-sessions")
     batches = [[(1, "a", 10)], [(2, "z", 100)], [(3, "z", 101)], [(4, "b", 20), (5, "c", 90)],
-               [(6, "z", 500)]]
+               [(6, "z", 500)], [(7, "a", 70), (8, "c", 121)], [(9, "a", 40)]]
     for i, rows in enumerate(batches):
         _log_batch(spark, folder, i, rows)
-    log = spark.readStream.schema(LOG_RECORDS).option("maxFilesPerTrigger", "1").parquet(
-        f"{folder}/batch=*")
-    out = replay_sessions(spark, log, work_path(spark, "late-sessions"), close=False)
+        if i in (4, 6):
+            log = spark.readStream.schema(LOG_RECORDS).option("maxFilesPerTrigger", "1").parquet(
+                f"{folder}/batch=*")
+            out = replay_sessions(spark, log, work)
     got = sorted((r.user_id, int((r.session_start - BASE.replace(tzinfo=None)).total_seconds() // 60),
-                  int((r.session_end - BASE.replace(tzinfo=None)).total_seconds() // 60))
+                  int((r.session_end - BASE.replace(tzinfo=None)).total_seconds() // 60), r.view_count)
                  for r in out.collect())
-    assert got == [("a", 10, 40), ("c", 90, 120), ("z", 100, 131)]
+    assert got == [("a", 10, 100, 3), ("b", 20, 50, 1), ("c", 90, 120, 1), ("c", 121, 151, 1),
+                   ("z", 100, 131, 2), ("z", 500, 530, 1)]
 
 
 def test_session_job_restarts_without_loss_or_repeats(spark, sf0001):
     folder = work_path(spark, "split-log")
     log = read_table(spark, sf0001, "log_records")
-    log.where(F.col("seq") % 2 == 0).coalesce(1).write.parquet(f"{folder}/part=0")
     work = work_path(spark, "restart-sessions")
-    stream = spark.readStream.schema(LOG_RECORDS).parquet(f"{folder}/part=*")
-    replay_sessions(spark, stream, work, close=False)
-    log.where(F.col("seq") % 2 == 1).coalesce(1).write.parquet(f"{folder}/part=1")
-    stream = spark.readStream.schema(LOG_RECORDS).parquet(f"{folder}/part=*")
-    final = replay_sessions(spark, stream, work, close=True)
-    # Splitting the log across restarts makes some records late; every session
-    # that is emitted must be emitted once.
-    rows = final.collect()
-    keys = [(r.user_id, r.session_start) for r in rows]
-    assert len(keys) == len(set(keys))
-    assert len(rows) > 0
+    for part in (0, 1):
+        log.where(F.col("seq") % 2 == part).coalesce(1).write.parquet(f"{folder}/part={part}")
+        final = replay_sessions(spark, spark.readStream.schema(LOG_RECORDS).parquet(f"{folder}/part=*"), work)
+    got, want = compare(final, sql_text("user_sessions"), sf0001)
+    assert same_rows(got, want)
 
 
 def test_daily_counts_restart_keeps_totals(spark, sf0001):
