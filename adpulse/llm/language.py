@@ -1,14 +1,20 @@
 """Language-model scores of texts: cross-entropy difference of two matched n-gram models.
 
 One model is counted on target texts, one on the whole corpus. Both are
-interpolated bigram models over one hashed vocabulary and smoothed alike. A
-text's score is its mean loss per word under the target model minus that under
-the background model: lower means closer to the target.
+interpolated bigram models over one vocabulary and smoothed alike. A text's
+score is its mean loss per word under the target model minus that under the
+background model: lower means closer to the target.
+
+Each word, context and word pair has a count of its own under its 64-bit code.
+The counts stay in a table, cut into ranges of codes. Texts are scored in parts
+of bounded size: a part asks each range once for its distinct codes, so a
+frequent word costs no range more than one row for each part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,92 +23,194 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.text import Words, mix, text_blocks
 
-VOCABULARY_BITS = 17
-PAIR_BITS = 19
+PART_BYTES = 8 << 20
+PRIOR = 20
+SMALL_LABELS = 1_000_000
+_ONE = np.uint64(1)
+_CONTEXT = np.uint64(0x5851F42D4C957F2D)
 
 
-def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word and word-pair slots of all texts in a row, the slots of each pair's first word, and
-    the first word of each text. A text's first word follows a start mark, slot 0."""
+def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words, then of the context and of the pair of each, and the first word of each text.
+
+    Only words have odd codes. A text's first word follows a start mark, 0.
+    """
     found = Words(texts, fold_case=True)
-    word = (found.code >> np.uint64(64 - VOCABULARY_BITS)).astype(np.int64)
-    before = np.append(0, word[:-1])[:len(word)]
-    starts = found.first[:-1][found.first[:-1] < found.first[1:]]
-    before[starts] = 0
-    pair = mix(before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64))
-    return word, (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64), before, found.first
-
-
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of one task: slots of words, then of first words, then of pairs; for both models."""
-    words, pairs = 1 << VOCABULARY_BITS, 1 << PAIR_BITS
-    counts = np.zeros((2, 2 * words + pairs), np.int64)
-    for block in text_blocks(batches, limit=2 << 20):
-        word, pair, before, first = _codes(block.column("text"))
-        target = np.repeat(block.column("target").to_numpy(False).astype(bool), np.diff(first))
-        for row, chosen in ((0, target), (1, slice(None))):
-            for shift, slots in ((0, word), (words, before), (2 * words, pair)):
-                part = np.bincount(slots[chosen])
-                counts[row, shift:shift + len(part)] += part
-    used = np.flatnonzero(counts[1])
-    for at in range(0, len(used), 1 << 17):
-        slot = used[at:at + (1 << 17)]
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[0, slot]), pa.array(counts[1, slot])],
-                                         ["slot", "target", "background"])
+    word = found.code | _ONE
+    before = np.append(np.zeros(1, np.uint64), word[:-1])[:len(word)]
+    before[found.first[:-1][found.first[:-1] < found.first[1:]]] = 0
+    context = mix(before ^ _CONTEXT)
+    return np.concatenate([word, context & ~_ONE, mix(context + word) & ~_ONE]), found.first
+
+
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and how often each occurs."""
+    codes = np.sort(codes)
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[starts], np.diff(starts, append=len(codes)).astype(np.uint64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second and so on, which compresses well."""
+    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed_codes(codes: np.ndarray) -> bytes:
+    return _packed(np.diff(codes, prepend=np.uint64(0)))
+
+
+def _unpacked_codes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _ranges(codes: np.ndarray, number: int) -> Iterator[tuple[int, slice]]:
+    """Where each of ``number`` equal ranges of codes lies in codes in order; empty ones are left out."""
+    edges = np.searchsorted(codes, np.array([(k << 64) // number for k in range(number)], np.uint64))
+    for k, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(codes)), strict=True)):
+        if a < b:
+            yield k, slice(a, b)
+
 
+def _size(docs: DataFrame) -> int:
+    """The number of parts of about ``PART_BYTES`` that the texts make up."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // PART_BYTES
 
+
+def _parts(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text, target) with the number of their part; without targets, none is one."""
+    target = F.col("target") if "target" in docs.columns else F.lit(False)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_size(docs)))
+    return docs.select("doc_id", "text", target.alias("target"), part.alias("part"))
+
+
+def _counts(parts: DataFrame, ranges: int) -> DataFrame:
+    """Both counts of each part's distinct codes, one row for each part and range of codes."""
+    def count(rows: pa.Table) -> pa.Table:
+        codes, first = _codes(rows["text"].combine_chunks())
+        chosen = np.repeat(rows["target"].to_numpy().astype(bool), np.diff(first))
+        own, times = _distinct(codes[np.tile(chosen, 3)])
+        codes, background = _distinct(codes)
+        target = np.zeros(len(codes), np.uint64)
+        target[np.searchsorted(codes, own)] = times
+        found = [(k, _packed_codes(codes[at]), _packed(target[at]), _packed(background[at]))
+                 for k, at in _ranges(codes, ranges)]
+        kinds = {"range": pa.int64(), "codes": pa.binary(), "target": pa.binary(), "background": pa.binary()}
+        return pa.table({"part": pa.array([rows["part"][0].as_py()] * len(found), pa.int64()), **{
+            name: pa.array([row[k] for row in found], kind) for k, (name, kind) in enumerate(kinds.items())}})
+
+    return parts.groupBy("part").applyInArrow(
+        count, "part long, range long, codes binary, target binary, background binary")
+
+
+@dataclass
 class Models:
-    """Log-probabilities of both models from the counts of all slots."""
+    """Counts of both models: a table of codes by ranges, worked out when texts are scored.
 
-    def __init__(self, counts: np.ndarray):
-        words = 1 << VOCABULARY_BITS
-        word, first, pair = counts[:, :words], counts[:, words:2 * words], counts[:, 2 * words:]
-        total = np.maximum(1, word.sum(1, keepdims=True))
-        self.word = ((word + 1) / (total + words)).astype(np.float32)
-        self.first, self.pair = first.astype(np.float32), pair.astype(np.float32)
+    ``words`` has the number of words of the target and of all texts,
+    ``vocabulary`` that of distinct words, with one more for all unseen words.
+    """
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Loss of each word under the target model minus that under the background model."""
-        seen = np.minimum(self.pair[:, pair], self.first[:, before])
-        logs = np.log((seen + 20 * self.word[:, word]) / (self.first[:, before] + 20))
-        return logs[1] - logs[0]
+    counts: DataFrame
+    ranges: int
+    words: tuple[int, int]
+    vocabulary: int
 
 
-def train(docs: DataFrame) -> Models:
-    """Count both models over all rows of ``docs`` (text, target).
+def _losses(seen: np.ndarray, words: tuple[int, int], vocabulary: int) -> np.ndarray:
+    """Loss of each word under the target model minus that under the background model.
 
-    Every task sends the counts of the slots it has seen. The summed table has
-    a fixed number of slots, whatever the size of the corpus.
+    ``seen`` has for both models the counts of each word, its context and its pair.
     """
-    sums = (docs.mapInArrow(_count, "slot long, target long, background long")
-            .groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-            .toArrow())
-    counts = np.zeros((2, (2 << VOCABULARY_BITS) + (1 << PAIR_BITS)), np.float64)
-    counts[:, sums.column("slot").to_numpy()] = [sums.column("target").to_numpy(),
-                                                 sums.column("background").to_numpy()]
-    return Models(counts)
+    share = (seen[:, 0] + 1) / (np.array(words, np.float64)[:, None] + vocabulary)
+    logs = np.log((seen[:, 2] + PRIOR * share) / (seen[:, 1] + PRIOR))
+    return logs[1] - logs[0]
+
+
+def train(docs: DataFrame) -> Models:
+    """Count both models over all rows of ``docs`` (doc_id, text, target)."""
+    ranges = _size(docs)
+
+    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=PART_BYTES):
+            found = Words(block.column("text"), fold_case=True)
+            chosen = np.repeat(block.column("target").to_numpy(False).astype(bool), np.diff(found.first))
+            codes, _ = _distinct(found.code | _ONE)
+            rows = [(k, _packed_codes(codes[at])) for k, at in _ranges(codes, ranges)]
+            sizes = np.zeros((2, len(rows)), np.int64)
+            sizes[:, :1] = [[chosen.sum()], [len(chosen)]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in rows], pa.int64()), pa.array([c for _, c in rows], pa.binary()),
+                 *map(pa.array, sizes)], ["range", "codes", "target", "background"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        codes, _ = _distinct(np.concatenate([_unpacked_codes(c) for c in rows["codes"].to_pylist()]))
+        return pa.table({"target": [sum(rows["target"].to_pylist())], "vocabulary": [len(codes)],
+                         "background": [sum(rows["background"].to_pylist())]})
+
+    sums = (docs.select("text", "target").mapInArrow(words, "range long, codes binary, target long, background long")
+            .groupBy("range").applyInArrow(merge, "target long, vocabulary long, background long")
+            .agg(F.sum("target"), F.sum("background"), F.sum("vocabulary")).first())
+    target, background, vocabulary = (n or 0 for n in sums)
+    return Models(_counts(_parts(docs), ranges), ranges, (target, background), vocabulary + 1)
+
+
+def _answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """Both counts over all texts of the codes that each part asks one range for, in the order of the codes."""
+    codes = np.concatenate([np.empty(0, np.uint64), *map(_unpacked_codes, counts["codes"].to_pylist())])
+    order = np.argsort(codes)
+    codes = codes[order]
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    known = np.append(codes[starts], np.uint64(2**64 - 1))
+    found = {}
+    for name in ("target", "background"):
+        values = np.concatenate([np.empty(0, np.uint64), *map(_unpacked, counts[name].to_pylist())])[order]
+        found[name] = np.append(np.add.reduceat(values, starts) if len(starts) else values, np.uint64(0))
+    answers = {name: [] for name in found}
+    for data in asked["codes"]:
+        wanted = _unpacked_codes(data.as_py())
+        place = np.searchsorted(known, wanted)
+        hit = known[place] == wanted
+        for name, values in found.items():
+            answers[name].append(_packed(np.where(hit, values[place], np.uint64(0))))
+    return pa.table({"part": asked["part"], "range": asked["range"],
+                     **{name: pa.array(rows, pa.binary()) for name, rows in answers.items()}})
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
     """For each row of ``docs``: doc_id, n_words, loss_difference.
 
-    Null texts and texts without words have no words and no score (null).
+    Null texts and texts without words have no words and no score (null). When
+    ``docs`` is what the models were trained on, its codes are shuffled once for both.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=2 << 20):
-            word, pair, before, first = _codes(block.column("text"))
-            sums = np.append(0.0, np.cumsum(shared.value.losses(word, pair, before), dtype=np.float64))
-            sizes = np.diff(first)
-            means = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, sizes)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(means, mask=sizes == 0)],
-                ["doc_id", "n_words", "loss_difference"])
-
+    words, vocabulary = models.words, models.vocabulary
+
+    def rate(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        codes, first = _codes(rows["text"].combine_chunks())
+        order, answers = np.argsort(codes), answers.sort_by("range")
+        codes = codes[order]
+        place = np.empty(len(codes), np.int64)
+        place[order] = np.cumsum(np.append(False, codes[1:] != codes[:-1])[:len(codes)])
+        seen = np.zeros((2, 3, len(codes) // 3))
+        for k, name in enumerate(("target", "background")):
+            if len(codes):
+                counts = np.concatenate([_unpacked(c) for c in answers[name].to_pylist()])
+                seen[k] = counts[place].reshape(3, -1)
+        sums = np.append(0.0, np.cumsum(_losses(seen, words, vocabulary)))
+        sizes = np.diff(first)
+        means = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, sizes)
+        return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(sizes, pa.int64()),
+                         "loss_difference": pa.array(means, mask=sizes == 0)})
+
+    parts = _parts(docs)
+    answers = (_counts(parts, models.ranges).groupBy("range").cogroup(models.counts.groupBy("range"))
+               .applyInArrow(_answer, "part long, range long, target binary, background binary"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_words long, loss_difference double")
+    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        rate, f"doc_id {kind}, n_words long, loss_difference double")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +218,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     good = (spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1 and toxic = 0")
             .select("doc_id").distinct().withColumn("target", F.lit(True)))
-    marked = docs.join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    return score(docs, train(marked))
+    good = F.broadcast(good) if good.count() <= SMALL_LABELS else good
+    marked = docs.join(good, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    return score(marked, train(marked))

@@ -4,9 +4,11 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -210,6 +212,30 @@ def test_language_scores_prefer_the_target(spark):
     assert found[90] is None and found[91] is None
 
 
+def test_language_scores_equal_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr(language, "PART_BYTES", 20_000)
+    rnd = random.Random(3)
+    rows = [(i, " ".join(f"w{int(rnd.paretovariate(0.3)) % 9000}" for _ in range(60)), i % 3 == 0) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)
+    models = language.train(table)
+    new = [(1000, "w1 unseen w1 w2", False)]
+    seen = [Counter(), Counter()]
+    for _, text, target in rows:
+        words = text.split()
+        for counts in seen if target else seen[1:]:
+            counts.update([*words, *(("after", w) for w in [None, *words[:-1]]), *zip([None, *words], words)])
+    size = 1 + sum(isinstance(key, str) for key in seen[1])
+    totals = [sum(n for key, n in counts.items() if isinstance(key, str)) for counts in seen]
+
+    def loss(words: list, k: int) -> float:
+        return -sum(math.log((seen[k][a, b] + 20 * (seen[k][b] + 1) / (totals[k] + size)) / (seen[k]["after", a] + 20))
+                    for a, b in zip([None, *words], words)) / len(words)
+
+    found = language.score(table.union(spark.createDataFrame(new, table.schema)), models).collect()
+    expected = {i: loss(text.split(), 0) - loss(text.split(), 1) for i, text, _ in rows + new}
+    assert {r.doc_id: r.loss_difference for r in found} == pytest.approx(expected, abs=1e-9)
+
+
 def test_surrogates(spark):
     card, mail = "4929348385146306", "jo.34@mail7.example.com"
     rows = [(1, f"Call +1 (017) 555-7713 or {mail}, card {card}."), (2, f"{mail} at 97.51.17.173. Frau Keller"),
