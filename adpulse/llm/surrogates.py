@@ -18,10 +18,12 @@ MEN = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 KINDS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+",
-    "phone": r"\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4}",
+    "card": r"(?<!\d)(?:\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3[47]\d{2}(?:\d{11}| \d{6} \d{5}|-\d{6}-\d{5}))(?!\d)",
+    "phone": r"(?<![\d.+])(?:(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+             r"|\+(?=(?:[ ()-]{0,2}\d){8})(?:\d{8,15}|\d{1,3}[ -]?(?:\(\d{1,5}\)|(?<=[ -])\d{1,12})(?:[ -]\d{2,8}){0,5})"
+             r"|\(?0\d{1,4}(?:\) ?|[ /-])\d{5,8})(?!\d|\.\d)",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
-    "card": r"(?<!\d)\d{16}(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{40}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{40}(?![0-9A-Za-z])",
     "name": r"(?<!\p{L})(?:" + "|".join(WOMEN + MEN) + r")\.? \p{Lu}\p{L}+",
 }
 PATTERN = "|".join(KINDS.values())
@@ -34,7 +36,8 @@ def _hash(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat(F.lit(key), inner), 256)
 
 
-def _permuted(key: str, left: Column, right: Column, left_size: int, right_size: int) -> tuple[Column, Column]:
+def _permuted(key: str, left: Column, right: Column, left_size: int | Column,
+              right_size: int | Column) -> tuple[Column, Column]:
     """A keyed permutation of number pairs below the two sizes, in four alternating rounds."""
     def shift(number: Column, turn: int) -> Column:
         digits = F.substring(_hash(key, F.lit(str(turn)), number.cast("string")), 1, 12)
@@ -49,8 +52,21 @@ def _number(entity: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(entity, pattern, group).cast("long")
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _regrouped(key: str, entity: Column, kept: str) -> Column:
+    """The number with its digits permuted and all else in place; what matches ``kept`` stays."""
+    start = F.regexp_extract(entity, kept, 0)
+    rest = F.substring(entity, F.length(start) + 1, F.length(entity))
+    digits = F.regexp_replace(rest, r"\D", "")
+    size = F.length(digits)
+    half = F.floor(size / 2).cast("int")
+    parts = (F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, size))
+    widths = (half, size - half)
+    moved = _permuted(key, *(part.cast("long") for part in parts),
+                      *(F.pow(F.lit(10), width).cast("long") for width in widths))
+    new = F.concat(*(F.lpad(part.cast("string"), width, F.lit("0")) for part, width in zip(moved, widths, strict=True)))
+    filled = F.transform(F.split(rest, r"\d", -1), lambda between, k: F.concat(
+        between, F.substring(new, k + 1, F.lit(1))))
+    return F.concat(start, F.array_join(filled, ""))
 
 
 def _word(code: Column, consonants: str, vowels: str) -> Column:
@@ -68,7 +84,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     title = F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)
     woman = F.regexp_replace(title, r"\.? $", "").isin(*WOMEN)
     cyrillic = F.regexp_extract(entity, r" (\p{L}+)$", 1).rlike(r"^\p{IsCyrillic}+$")
-    code = _hash(key, entity)
+    code = _hash(key, F.when(F.col("kind") == "secret", F.lower(entity)).otherwise(entity))
     latin = _word(code, "bdfghklmnprstvwz", "aeiouaeiouaeioua")
     slavic = _word(code, "бвгдзклмнпрстфхч", "аеиоуаеиоуаеиоуа")
     stem = F.when((F.col("kind") == "name") & cyrillic, slavic).otherwise(latin)
@@ -79,22 +95,16 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     ending = (F.when(cyrillic & woman, "ова").when(cyrillic, "ов").when(woman, "na").otherwise("n"))
     letters = F.when(cyrillic, F.translate("turn", "0123456789", "бвгдзклмнп")).otherwise(
         F.translate("turn", "0123456789", "bdfghklmnp"))
-    digits = r"(\d{3})\D+(\d{3})-(\d{4})$"
-    area = _number(entity, digits) * 1000 + _number(entity, digits, 2)
-    area, line = _permuted(key, area, _number(entity, digits, 3), 10**6, 10**4)
-    phone = F.concat(F.regexp_extract(entity, r"^(\+\d+ ?)", 1), F.lit("("), F.substring(_padded(area, 6), 1, 3),
-                     F.regexp_extract(entity, r"(\) ?)", 1), F.substring(_padded(area, 6), 4, 3), F.lit("-"),
-                     _padded(line, 4))
     octets = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)$"
     high, low = _permuted(key, _number(entity, octets) * 256 + _number(entity, octets, 2),
                           _number(entity, octets, 3) * 256 + _number(entity, octets, 4), 1 << 16, 1 << 16)
     address = F.concat_ws(".", F.shiftright(high, 8), high % 256, F.shiftright(low, 8), low % 256)
-    card = _permuted(key, _number(entity, r"^(\d{8})"), _number(entity, r"(\d{8})$"), 10**8, 10**8)
+    secret = F.substring(code, 1, 40)
     surrogate = (F.when(F.col("kind") == "email", F.concat("stem", "turn", F.lit("@example.org")))
                  .when(F.col("kind") == "name", F.concat(title, F.initcap(F.concat("stem", letters, ending))))
-                 .when(F.col("kind") == "phone", phone).when(F.col("kind") == "address", address)
-                 .when(F.col("kind") == "card", F.concat(*(_padded(half, 8) for half in card)))
-                 .otherwise(F.substring(code, 1, 40)))
+                 .when(F.col("kind") == "phone", _regrouped(key, entity, r"^\+\d{1,3}(?=\D)")).when(F.col("kind") == "address", address)
+                 .when(F.col("kind") == "card", _regrouped(key, entity, "^"))
+                 .when(entity == F.lower(entity), secret).otherwise(F.upper(secret)))
     return table.select("entity", surrogate.alias("surrogate"))
 
 

@@ -251,6 +251,23 @@ def test_surrogates(spark):
     assert text[None][5:] == text[1][-17:-1] != text[5][-16:]
 
 
+def test_surrogates_keep_case_and_grouping(spark):
+    # All numbers and tokens here are made up for the test.
+    token = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"
+    forms = {token.upper(): r"[0-9A-F]{40}", token: r"[0-9a-f]{40}", "555-123-4567": r"\d{3}-\d{3}-\d{4}",
+             "+49 30 1234567": r"\+49 \d\d \d{7}", "+33 1 23 45 67 89": r"\+33 \d( \d\d){4}",
+             "(555) 123-4567": r"\(\d{3}\) \d{3}-\d{4}", "+493012345678": r"\+\d{12}", "030 1234567": r"\d{3} \d{7}",
+             "4929 3483 8514 6306": r"\d{4}( \d{4}){3}", "4929-3483-8514-6306": r"\d{4}(-\d{4}){3}",
+             "4929348385146306": r"\d{16}", "3782 822463 10005": r"\d{4} \d{6} \d{5}"}
+    rows = [(k, f"a {entity}, b") for k, entity in enumerate(forms)] + [(99, "in 2024 10 20 30, 1.5 and 12-10-2024")]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    text = {r.doc_id: r.text[2:-3] for r in found if r.doc_id < 99}
+    for k, (entity, form) in enumerate(forms.items()):
+        assert re.fullmatch(form, text[k]) and text[k] != entity, (entity, text[k])
+    assert text[0].lower() == text[1] and len({re.sub(r"\D", "", text[k]) for k in (8, 9, 10)}) == 1
+    assert [r.n_replaced for r in found if r.doc_id == 99] == [0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     for result in (exact.exact_groups(none), jaccard.similar_groups(none), repeats.cut_repeats(none),
