@@ -268,6 +268,19 @@ def test_surrogates_keep_case_and_grouping(spark):
     assert [r.n_replaced for r in found if r.doc_id == 99] == [0]
 
 
+def test_surrogates_follow_a_name_through_a_text(spark):
+    # The people are invented.
+    rows = [(1, "Mr Keller met Mr. Keller. Frau Anna Keller left; Keller and Anna stayed, Kellerei too."),
+            (2, "Keller alone"), (3, "Herr Jan van der Berg-Ott, then Berg-Ott."), (4, "Госпожа Иванова. Иванова")]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    text = {r.doc_id: r.text for r in found}
+    match = re.fullmatch(r"Mr (\w+) met Mr\. \1\. Frau (\w+) \1 left; \1 and \2 stayed, Kellerei too\.", text[1])
+    assert match and not {"Keller", "Anna"} & set(match.groups())
+    assert text[2] == "Keller alone" and {r.doc_id: r.n_replaced for r in found} == {1: 5, 2: 0, 3: 2, 4: 2}
+    assert re.fullmatch(r"Herr (?!Jan)\w+ van der (?!Berg)(\w+), then \1\.", text[3])
+    assert re.fullmatch(r"Госпожа (?!Иванова)(\w+ова)\. \1", text[4])
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     for result in (exact.exact_groups(none), jaccard.similar_groups(none), repeats.cut_repeats(none),
