@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adpulse.llm import (bpe, exact, jaccard, language, licenses, mixture, quality, repeats, surrogates,
                          vectors)
 from adpulse.llm.components import connected_components
+from adpulse.llm.notices import TEXTS
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "Tu", "é", "x") for b in ("ra", "n", "so.", "p,", "ß", "9")]
 
@@ -203,6 +204,12 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (4, "GPL-3.0-only")}
 
 
+def test_licenses_of_all_lengths(spark):
+    rows = [(k, "some words first " * (k % 7) + text + " and more of the text" * 9) for k, (_, text) in enumerate(TEXTS)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(TEXTS)]
+
+
 def test_language_scores_prefer_the_target(spark):
     rows = [(i, " ".join(random.Random(i).choices(WORDS[:18] if i % 2 else WORDS[18:], k=50)), bool(i % 2))
             for i in range(80)] + [(90, None, False), (91, "", True)]
