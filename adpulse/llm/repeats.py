@@ -1,10 +1,10 @@
-"""Removal of passages that an earlier document already holds: seed and extend.
+"""Removal of passages that an earlier document already holds.
 
-Seeds are winnowed anchors: of the short word sequences in each window, the one
-with the smallest fingerprint. Documents that share a passage share its
-anchors, so anchors of a single document end the search early. Around each
-shared anchor the match is extended to both sides, window by window, and
-overlapping windows grow together to maximal repeats.
+Anchors narrow the search: of the short word sequences in each window, the one
+with the smallest fingerprint. Documents that share a window share its anchor,
+so windows whose anchor only one document has are left out. Repeats are then
+the other windows with equal fingerprints, found by sorting them over all
+documents; overlapping ones grow together to maximal repeats.
 """
 
 from __future__ import annotations
