@@ -13,42 +13,45 @@ on both sides of the limit are the documents themselves told apart.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.chunks import chunk_lists
 from adpulse.llm.text import stored, text_blocks
-from adpulse.operators.ranking import top_k
 
 # A term: letters A-Z in any case and all characters beyond ASCII.
 TERM = re.compile("[^\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 _LETTERS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 MIN_DOCS, PRIOR, UNIT, TOP = 30, 5, 1_000_000_000, 50
-_BLOCK = 16 << 20
+_BLOCK = 32 << 20
 _FILTER_BITS = 25
 _CELLS = 1 << 18
 
 
 class _Block:
-    """The distinct (document, chunk) pairs of some documents, with their counts, by chunk."""
-
-    def __init__(self, texts: Iterable[str | None]):
-        numbers, codes = defaultdict(count().__next__), []
-        for doc, text in enumerate(texts):
-            for chunks in chunk_lists(text):
-                codes.append(np.fromiter(map(numbers.__getitem__, chunks), np.int64, len(chunks)) << 32 | doc)
-        self.chunks = np.array([*numbers, None], object)[:-1]
-        pairs, self.n = np.unique(np.concatenate(codes or [np.empty(0, np.int64)]), return_counts=True)
+    """The distinct (document, chunk) pairs of some documents with their counts, by chunk.
+
+    ``chunks`` has the distinct chunks; ``chunk`` and ``doc`` are numbers from 0 on.
+    """
+
+    def __init__(self, texts: pa.Array):
+        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = lists.flatten().dictionary_encode()
+        self.chunks = found.dictionary
+        pairs = found.indices.to_numpy().astype(np.int64) << 32 | pc.list_parent_indices(lists).to_numpy()
+        pairs, self.n = np.unique(pairs, return_counts=True)
         self.chunk, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
+        if (empty := pc.index(self.chunks, "").as_py()) >= 0:  # white space at the ends of a text
+            some = self.chunk != empty
+            self.chunk, self.doc, self.n = self.chunk[some], self.doc[some], self.n[some]
 
 
 def _groups(block: pa.RecordBatch, names: list[str]) -> tuple[np.ndarray, pd.DataFrame]:
@@ -67,13 +70,12 @@ def _sums(group: np.ndarray, chunk: np.ndarray, values: np.ndarray) -> tuple[np.
 def _chunk_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, chunk, docs) for blocks of documents."""
     for rows in text_blocks(batches, limit=_BLOCK):
-        block = _Block(rows.column("text").to_pylist())
+        block = _Block(rows.column("text"))
         codes, groups = _groups(rows, ["lang"])
         lang, chunk, docs = _sums(codes[block.doc], block.chunk, np.ones(len(block.doc)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(groups["lang"].to_numpy()[lang], pa.string()),
-             pa.array(block.chunks[chunk], pa.binary()).cast(pa.string()), pa.array(docs)],
-            ["lang", "chunk", "docs"])
+            [pa.array(groups["lang"], pa.string()).take(pa.array(lang)), block.chunks.take(pa.array(chunk)),
+             pa.array(docs)], ["lang", "chunk", "docs"])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +110,11 @@ class _ChunkFilter:
 
 
 def _chunk_uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(lang, source, chunk, doc, n): occurrences of the ``wanted`` chunks and a few others.
+    """Occurrences of the ``wanted`` chunks, and of a few others: (lang, chunk, source, n, doc).
 
-    ``doc`` is a number for each document where the chunk has a term that is
-    not ``sure``; other chunks are summed over documents.
+    ``source`` and ``n`` are lists. If the chunk has a term that is not ``sure``,
+    they have an entry for each document, and ``doc`` a number for each of these;
+    otherwise they have one entry for each source.
     """
     filters = docs.sparkSession.sparkContext.broadcast(
         (_ChunkFilter(wanted), _ChunkFilter(wanted.where("NOT sure"))))
@@ -119,24 +122,29 @@ def _chunk_uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (listed, unsure), start = filters.value, TaskContext.get().partitionId() << 33
         for rows in text_blocks(batches, limit=_BLOCK):
-            block = _Block(rows.column("text").to_pylist())
-            sums = np.fromiter(map(crc32, block.chunks), np.int64, len(block.chunks))
+            block = _Block(rows.column("text"))
+            sums = np.fromiter((crc32(c.as_buffer()) for c in block.chunks), np.int64, len(block.chunks))
             codes, groups = _groups(rows, ["lang", "source"])
-            single = unsure.has(sums)[block.chunk]
-            summed = listed.has(sums)[block.chunk] & ~single
-            group, chunk, n = _sums(codes[block.doc[summed]], block.chunk[summed], block.n[summed])
-            doc = np.concatenate([np.zeros(len(n), np.int64), start + block.doc[single]])
-            group = np.concatenate([group, codes[block.doc[single]]])
-            chunk = np.concatenate([chunk, block.chunk[single]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(groups["lang"].to_numpy()[group], pa.string()),
-                 pa.array(groups["source"].to_numpy()[group], pa.string()),
-                 pa.array(block.chunks[chunk], pa.binary()).cast(pa.string()),
-                 pa.array(doc, mask=np.arange(len(doc)) < len(n)),
-                 pa.array(np.concatenate([n, block.n[single]]))], ["lang", "source", "chunk", "doc", "n"])
+            langs, lang = np.unique(groups["lang"], return_inverse=True)
+            alone = unsure.has(sums)[block.chunk]
+            summed = listed.has(sums)[block.chunk] & ~alone
+            some = _sums(codes[block.doc[summed]], block.chunk[summed], block.n[summed])
+            for (group, chunk, n), doc in ((some, None), ((codes[block.doc[alone]], block.chunk[alone], block.n[alone]),
+                                                          start + block.doc[alone])):
+                key = lang[group] << 32 | chunk
+                order = np.argsort(key, kind="stable")
+                keys, first = np.unique(key[order], return_index=True)
+                ends = pa.array(np.append(first, len(key)), pa.int32())
+                source = pa.array(groups["source"], pa.string()).take(pa.array(group[order]))
+                lists = [pa.ListArray.from_arrays(ends, v) for v in (source, pa.array(n[order]))]
+                lists.append(pa.nulls(len(keys), pa.list_(pa.int64())) if doc is None
+                             else pa.ListArray.from_arrays(ends, pa.array(doc[order])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(langs, pa.string()).take(pa.array(keys >> 32)),
+                     block.chunks.take(pa.array(keys & 0xFFFFFFFF)), *lists], ["lang", "chunk", "source", "n", "doc"])
             start += len(rows)
 
-    return docs.mapInArrow(run, "lang string, source string, chunk string, doc long, n long")
+    return docs.mapInArrow(run, "lang string, chunk string, source array<string>, n array<long>, doc array<long>")
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -156,37 +164,50 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
               .where(F.col("most") >= min_docs)
               .select("lang", "term", (F.col("least") >= min_docs).alias("sure")))
     wanted = stored(spark, terms.drop("docs").join(bounds, ["lang", "term"]), "chunk-terms-wanted")
-    uses = (_chunk_uses(docs, wanted).join(wanted, ["lang", "chunk"])
-            .groupBy("lang", "source", "term", "sure", F.when(~F.col("sure"), F.col("doc")).alias("doc"))
-            .agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-            .groupBy("lang", "source", "term", "sure").agg(F.sum("n").alias("n"), F.count("doc").alias("docs")))
-    uses = stored(spark, uses, "term-uses")
-    enough = (uses.where("NOT sure").groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
+    entries = _chunk_uses(docs, wanted).join(wanted, ["lang", "chunk"]).select(
+        "lang", "term", "sure", "times", "n", "doc", F.posexplode("source").alias("k", "source"))
+    doc = F.when(~F.col("sure"), F.get("doc", F.col("k"))).alias("doc")
+    uses = stored(spark, entries.groupBy("lang", "source", "term", "sure", doc).agg(
+        F.sum(F.get("n", F.col("k")) * F.col("times")).alias("n")), "term-uses")
+    unsure = uses.where("NOT sure")
+    enough = (unsure.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs"))
               .where(F.col("docs") >= min_docs).select("lang", "term"))
     return (uses.where("sure").select("lang", "source", "term", "n")
-            .union(uses.where("NOT sure").join(enough, ["lang", "term"]).select("lang", "source", "term", "n")))
-
-
-def _share(n: str, total: str) -> F.Column:
-    """A term's smoothed share of all occurrences, in units of 1 / UNIT from 1 on; exact."""
-    return F.expr(f"1 + cast(({n} + {PRIOR}) AS decimal(38, 0)) * {UNIT} div ({total} + {PRIOR} * terms)")
-
-
-def _distances(group: pd.DataFrame) -> pd.DataFrame:
-    """Summed differences of all pairs of sources over some terms of a language.
-
-    Rows without a term give each source's share of terms that it does not use.
-    """
-    base = group[group["term"].isna()]
-    uses = group[group["term"].notna()]
-    sources = pd.Index(base["source"])
-    term, names = pd.factorize(uses["term"])
-    shares = np.repeat(base["share"].to_numpy()[:, None], len(names), 1)
-    shares[sources.get_indexer(uses["source"]), term] = uses["share"]
-    found = [pd.DataFrame({"lang": base["lang"].iloc[0], "source": name, "item": sources,
-                           "value": np.abs(shares - shares[k]).sum(1)}).drop(index=k)
-             for k, name in enumerate(sources)]
-    return pd.concat(found)
+            .union(unsure.join(enough, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))))
+
+
+def _shares(n: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
+    """Smoothed shares of ``total`` occurrences, in units of 1 / UNIT from 1 on; exact at any size."""
+    if n.max(initial=0) > 2**62 // UNIT:
+        n = n.astype(object)
+    return (1 + (n + PRIOR) * UNIT // (total + PRIOR * terms)).astype(np.int64)
+
+
+def _compare(top: int):
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        """Differences between the sources of a language over some of its terms.
+
+        Rows without a term name all sources, so that those that do not use the
+        terms take part.
+        """
+        everyone, uses = group[group["term"].isna()], group[group["term"].notna()]
+        sources, (term, names) = pd.Index(everyone["source"]), pd.factorize(uses["term"])
+        n = np.zeros((len(sources), len(names)), np.int64)
+        n[sources.get_indexer(uses["source"]), term] = uses["n"]
+        terms = int(everyone["terms"].iloc[0])
+        own = _shares(n, everyone["total"].to_numpy()[:, None], terms)
+        more = own - _shares(n.sum(0), everyone["all_total"].to_numpy()[:1], terms)
+        found = []
+        for k, source in enumerate(sources):
+            found.append((source, "pair", sources.delete(k), np.delete(np.abs(own - own[k]).sum(1), k)))
+            above = np.flatnonzero((n[k] > 0) & (more[k] > 0))
+            if len(above) > top:  # ties with the last one stay, to be ranked with other groups' terms
+                above = above[more[k, above] >= np.partition(more[k, above], -top)[-top]]
+            found.append((source, "term", names[above], more[k, above]))
+        return pd.concat([pd.DataFrame({"lang": everyone["lang"].iloc[0], "source": source, "part": part,
+                                        "item": np.asarray(items, object), "value": values})
+                          for source, part, items, values in found])
+    return compare
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP) -> DataFrame:
@@ -200,36 +221,24 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP)
     without terms take part; an empty table gives no rows. See
     :func:`term_counts` for nulls and repeated rows.
     """
-    spark = docs.sparkSession
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
-    counts = stored(spark, term_counts(docs, min_docs), "term-counts")
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"))
-    langs = whole.groupBy("lang").agg(F.count("term").alias("terms"), F.sum("all_n").alias("all_total"))
-    groups = (docs.select(*names).distinct()
-              .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(langs, "lang", "left").fillna(0, ["total", "terms", "all_total"]))
-    sizes = groups.groupBy("lang").agg(F.count("source").alias("sources"))
-    groups = stored(spark, groups.join(sizes, "lang").withColumn(
-        "blocks", F.expr(f"cast(terms * sources / {_CELLS} AS int) + 1")), "source-groups")
-
-    shares = (counts.join(groups, ["lang", "source"])
-              .withColumn("share", _share("n", "total"))
-              .withColumn("block", F.expr("cast(pmod(xxhash64(term), blocks) AS int)")))
-    unused = groups.select("lang", "source", F.lit(None).cast("string").alias("term"),
-                           F.when(F.col("terms") > 0, _share("0", "total")).otherwise(0).alias("share"),
-                           F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
-    pairs = (shares.select(unused.columns).union(unused).groupBy("lang", "block")
-             .applyInPandas(_distances, "lang string, source string, item string, value long")
-             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
-    order = [F.col("value").desc(), F.col("item").asc()]
-    pairs = top_k(pairs, ["lang", "source"], order, 2**31 - 1)
-    more = (shares.join(whole, ["lang", "term"])
-            .select("lang", "source", F.col("term").alias("item"),
-                    (F.col("share") - _share("all_n", "all_total")).alias("value")).where("value > 0"))
-    more = top_k(more, ["lang", "source"], order, top, spread_by="item")
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    return (pairs.withColumn("part", F.lit("pair")).select(columns)
-            .union(more.withColumn("part", F.lit("term")).select(columns)))
+    counts = stored(docs.sparkSession, term_counts(docs, min_docs), "term-counts")
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    terms = counts.select("lang", "term").distinct().groupBy("lang").agg(F.count("term").alias("terms"))
+    groups = (docs.select(*names).distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left")
+              .fillna(0, ["total", "terms"]))
+    langs = stored(docs.sparkSession, groups.groupBy("lang", "terms").agg(
+        F.sum("total").alias("all_total"), F.count("source").alias("sources"))
+        .withColumn("blocks", F.expr(f"cast(terms * sources / {_CELLS} AS int) + 1")), "languages")
+    uses = counts.join(langs, "lang").select(
+        "lang", "source", "term", "n", F.expr("cast(pmod(xxhash64(term), blocks) AS int)").alias("block"))
+    everyone = groups.drop("terms").join(langs, "lang").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    found = (uses.unionByName(everyone.drop("sources", "blocks"), allowMissingColumns=True).groupBy("lang", "block")
+             .applyInPandas(_compare(top), "lang string, source string, part string, item string, value long")
+             .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), F.col("item").asc())
+    return (found.withColumn("rank", F.row_number().over(order))
+            .where((F.col("part") == "pair") | (F.col("rank") <= top)))
 
 
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
