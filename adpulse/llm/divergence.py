@@ -31,9 +31,9 @@ from adpulse.llm.text import stored, text_blocks
 TERM = re.compile("[^\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 _LETTERS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 MIN_DOCS, PRIOR, UNIT, TOP = 30, 5, 1_000_000_000, 50
-_BLOCK = 32 << 20
+_BLOCK = 12 << 20
 _FILTER_BITS = 25
-_CELLS = 1 << 18
+_CELLS = 1 << 16
 
 
 class _Block:
