@@ -3,12 +3,16 @@
 import datetime as dt
 import json
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adpulse.operators.lateness import watermark_lateness
 from adpulse.plans._common import sql_text
-from adpulse.schemas import LOG_RECORDS
+from adpulse.schemas import AD_EVENTS, LOG_RECORDS
 from adpulse.session import work_path
-from adpulse.streaming.campaigns import run_daily_counts
+from adpulse.streaming.campaigns import run_counts
+from adpulse.streaming.impressions import run_impression_attribution
+from adpulse.streaming.late import run_late_records
 from adpulse.streaming.sessions import replay_sessions
 from adpulse.sources.tables import read_table
 from tests.oracle import compare, same_rows
@@ -60,9 +64,9 @@ def test_daily_counts_restart_keeps_totals(spark, sf0001):
     ev.where(F.col("event_id") % 2 == 0).coalesce(1).write.parquet(f"{folder}/part=0")
     work = work_path(spark, "restart-counts")
     schema = ev.schema
-    run_daily_counts(spark, spark.readStream.schema(schema).parquet(f"{folder}/part=*"), work)
+    run_counts(spark, spark.readStream.schema(schema).parquet(f"{folder}/part=*"), work)
     ev.where(F.col("event_id") % 2 == 1).coalesce(1).write.parquet(f"{folder}/part=1")
-    totals = run_daily_counts(spark, spark.readStream.schema(schema).parquet(f"{folder}/part=*"),
+    totals = run_counts(spark, spark.readStream.schema(schema).parquet(f"{folder}/part=*"),
                               work)
     got, want = compare(totals, sql_text("streaming_daily_counts"), sf0001)
     assert same_rows(got, want)
@@ -83,3 +87,59 @@ def test_campaign_job_restart_does_not_double_count(spark, sf0001):
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     ad_records = read_table(spark, sf0001, "log_records").where(F.col("stream") == "ad-events").count()
     assert archived + quarantined == ad_records
+
+
+def _in_batches(spark, rows, order, cuts):
+    """A stream that reads ``rows`` in ``order``, cut into files at the given shares of them."""
+    folder = work_path(spark, "cut-table")
+    n = rows.count()
+    placed = rows.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
+    edges = [0, *[int(n * c) for c in cuts], n]
+    for k, (low, high) in enumerate(zip(edges, edges[1:])):
+        (placed.where((F.col("_n") > low) & (F.col("_n") <= high)).drop("_n").coalesce(1)
+         .write.parquet(f"{folder}/part={k}"))
+        yield (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part=*"))
+
+
+def test_late_records_do_not_depend_on_the_batches(spark, sf0001):
+    log, work = read_table(spark, sf0001, "log_records"), work_path(spark, "late-cut")
+    for stream in _in_batches(spark, log, ["arrival_ts", "seq"], (0.1, 0.11, 0.5, 0.8)):
+        found = run_late_records(spark, stream, work)
+    got, want = compare(found, sql_text("session_stream_late_records"), sf0001)
+    assert same_rows(got, want)
+
+
+def test_impressions_across_batches_and_restarts(spark, sf0001):
+    """Only clicks in sessions with an event behind the watermark may differ from the exact answer."""
+    events, work = read_table(spark, sf0001, "ad_events"), work_path(spark, "impressions-cut")
+    for stream in _in_batches(spark, events, ["ingested_at", "event_id"], (0.2, 0.4, 0.41, 0.7)):
+        found = run_impression_attribution(spark, stream, work)
+    got, want = (dict((row[0], row[1:]) for row in rows)
+                 for rows in compare(found, sql_text("streaming_impression_attribution"), sf0001))
+    assert got.keys() == want.keys() and found.count() == len(got)
+    key = ["tenant_id", "user_id", "session_id"]
+    late = (watermark_lateness(events, "10 seconds").where("late").select(*key).distinct()
+            .join(events.where("event_type = 'AD_CLICK'"), key).select("event_id").distinct())
+    may_differ = {r.event_id for r in late.collect()}
+    assert {click for click in got if got[click] != want[click]} <= may_differ
+    assert len(may_differ) < len(got) / 2
+
+
+def test_sessions_that_go_on_over_several_batches(spark):
+    """The events are made up: an impression counts for clicks hours later as long as the session goes on."""
+    def event(event_id, minute, kind, campaign="c", session="s"):
+        at = BASE + dt.timedelta(minutes=minute)
+        return (event_id, "t", campaign, "u", session, None, at, kind, None, "web", at, None)
+
+    batches = [[event(1, 0, "AD_IMPRESSION"), event(2, 20, "PRODUCT_VIEW", None)],
+               [event(3, 45, "PRODUCT_VIEW", "d"), event(4, 45.1, "AD_IMPRESSION", "d")],
+               [event(5, 70, "AD_CLICK"), event(6, 70, "AD_CLICK", "d"), event(7, 70.1, "AD_CLICK", "e")],
+               [event(8, 70.05, "AD_IMPRESSION", "e"), event(5, 70, "AD_CLICK"), event(9, 70, "AD_CLICK", "c", None)],
+               [event(10, 200, "AD_CLICK"), event(11, 69, "AD_CLICK")]]
+    folder, work = work_path(spark, "long-session"), work_path(spark, "long-answers")
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, AD_EVENTS).coalesce(1).write.parquet(f"{folder}/part={k}")
+        found = run_impression_attribution(
+            spark, spark.readStream.schema(AD_EVENTS).parquet(f"{folder}/part=*"), work)
+    assert {r.click_event_id: r.impression_event_id for r in found.collect()} == {
+        5: 1, 6: 4, 7: 8, 9: None, 10: None, 11: 1}
