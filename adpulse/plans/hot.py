@@ -33,8 +33,7 @@ def retain_hot_metrics(spark: SparkSession, data_dir: str, as_of: str = AS_OF, d
     """Keep only the last ``days`` days of the stored hot table (as a new snapshot)."""
     store = store or work_path(spark, "hot-store")
     upsert_increments(table(spark, data_dir, "metric_increments"), store)
-    kept = retain(read_hot_table(spark, store), as_of, days).checkpoint(eager=True)
-    write_snapshot(spark, kept, store)
+    write_snapshot(spark, store, lambda hot: retain(hot, as_of, days))
     return read_hot_table(spark, store)
 
 
@@ -69,8 +68,7 @@ def rebuild_hot_metrics(spark: SparkSession, data_dir: str, dates: list | None =
             events = events.where(ts_in_dates(F.col("ts"), min(days), max(days), after=window))
     store = store or work_path(spark, "hot-store")
     upsert_increments(table(spark, data_dir, "metric_increments"), store)
-    new = rebuilt_table(read_hot_table(spark, store), events, day_df, window).checkpoint(eager=True)
-    write_snapshot(spark, new, store)
+    write_snapshot(spark, store, lambda hot: rebuilt_table(hot, events, day_df, window))
     return read_hot_table(spark, store)
 
 

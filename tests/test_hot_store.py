@@ -28,13 +28,28 @@ def test_an_older_batch_counts_after_a_snapshot(spark):
     assert _value(spark, store) == [17]
     _apply(spark, store, 5, 10)
     assert _value(spark, store) == [17]
-    write_snapshot(spark, retain(read_hot_table(spark, store), DAY).checkpoint(), store)
+    write_snapshot(spark, store, lambda hot: retain(hot, DAY))
     _apply(spark, store, 4, 7)
     assert _value(spark, store) == [17]
     _apply(spark, store, 3, 1)
     assert _value(spark, store) == [18]
 
 
+def test_a_batch_applied_while_a_snapshot_is_made_still_counts(spark):
+    store = work_path(spark, "hot-race")
+    _apply(spark, store, 1, 10)
+
+    def meanwhile(hot):
+        _apply(spark, store, 2, 5)
+        return hot
+
+    write_snapshot(spark, store, meanwhile)
+    assert _value(spark, store) == [15]
+    compact(spark, store)
+    _apply(spark, store, 2, 5)
+    assert _value(spark, store) == [15]
+
+
 def test_carts_count_as_long_as_the_window_is_open(spark):
     click = dt.datetime(2026, 5, 1, 12, tzinfo=dt.timezone.utc)
     rows = [(1, "t", "c", "u", "s", click, "AD_CLICK"),
