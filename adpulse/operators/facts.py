@@ -39,8 +39,3 @@ def rollup_facts(facts: DataFrame, grain: str = "day") -> DataFrame:
     elif grain != "day":
         raise ValueError("grain is 'day' or 'hour'")
     return facts.groupBy(*keys, F.col("metric_type")).agg(F.count(F.lit(1)).alias("value"))
-
-
-def daily_rollup(events: DataFrame, window: str | int = "30 minutes") -> DataFrame:
-    """Daily counts of impressions, clicks and converted clicks from raw events."""
-    return rollup_facts(campaign_facts(events, window), "day")

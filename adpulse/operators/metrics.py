@@ -23,8 +23,8 @@ EVENT_TYPE_BY_METRIC = {"impressions": AD_IMPRESSION, "clicks": AD_CLICK,
                         "click_to_basket": AD_CLICK}
 
 # Open range bounds, as SQL literals (Python cannot render year 1 in ISO form).
-_MIN_DATE = "DATE'0001-01-01'"
-_MAX_DATE = "DATE'9999-12-31'"
+MIN_DATE = "DATE'0001-01-01'"
+MAX_DATE = "DATE'9999-12-31'"
 
 
 def as_date(value) -> dt.date | None:
@@ -186,8 +186,8 @@ def users_in_ranges(ranges: DataFrame, intervals: DataFrame, keys: list[str],
     interval with prev_day < lo <= day. Null bounds are open.
     """
     r = ranges.select(id_col, *keys,
-                      F.coalesce(F.col(lo), F.expr(_MIN_DATE)).alias("_lo"),
-                      F.coalesce(F.col(hi), F.expr(_MAX_DATE)).alias("_hi"))
+                      F.coalesce(F.col(lo), F.expr(MIN_DATE)).alias("_lo"),
+                      F.coalesce(F.col(hi), F.expr(MAX_DATE)).alias("_hi"))
     i = intervals.alias("i")
     cond = [F.col(f"r.{k}") == F.col(f"i.{k}") for k in keys]
     cond += [F.col("i.prev_day").isNull() | (F.col("i.prev_day") < F.col("r._lo")),
@@ -197,14 +197,15 @@ def users_in_ranges(ranges: DataFrame, intervals: DataFrame, keys: list[str],
             .agg(F.sum("i.users").cast("long").alias("value")))
 
 
-def user_activity(events: DataFrame, window: str | int = "30 minutes") -> DataFrame:
-    """(tenant_id, campaign_id, metric_type, user_id, day) for every cold metric."""
-    parts = []
-    for metric in ("impressions", "clicks", "click_to_basket"):
-        parts.append(metric_users(events, metric, window=window)
-                     .select("tenant_id", "campaign_id", F.lit(metric).alias("metric_type"),
-                             "user_id", utc_date("ts").alias("day")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def user_activity(events: DataFrame, start=None, end=None, window: str | int = "30 minutes") -> DataFrame:
+    """Active days: (tenant_id, campaign_id, metric_type, user_id, day) for every cold metric, once each.
+
+    The optional bounds hold for the day of the impression or click.
+    """
+    metric = F.when(F.col("event_type") == AD_IMPRESSION, F.lit("impressions")).otherwise(F.lit("clicks"))
+    seen = events.where(F.col("event_type").isin(AD_IMPRESSION, AD_CLICK) & F.col("campaign_id").isNotNull()
+                        & F.col("user_id").isNotNull() & ts_in_dates(F.col("ts"), start, end))
+    baskets = metric_users(events, "click_to_basket", start, end, window).withColumn(
+        "metric_type", F.lit("click_to_basket"))
+    columns = ["tenant_id", "campaign_id", "metric_type", "user_id", utc_date("ts").alias("day")]
+    return (seen.withColumn("metric_type", metric).select(*columns).union(baskets.select(*columns)).distinct())

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.events import METRIC_BY_ENDPOINT
 from adpulse.functions.time import strict_iso_date, utc_date
-from adpulse.operators.metrics import activity_intervals, user_activity, users_in_ranges
+from adpulse.operators.metrics import MAX_DATE, MIN_DATE, activity_intervals, user_activity, users_in_ranges
 
 ENDPOINTS = tuple(METRIC_BY_ENDPOINT)
+CAMPAIGN_KEY = ["tenant_id", "campaign_id"]
 
 
 def validate_requests(requests: DataFrame, max_days: int | None = None) -> DataFrame:
@@ -52,51 +55,75 @@ def route_requests(validated: DataFrame, days: int = 30) -> DataFrame:
             .withColumn("tier_span", F.when(valid, F.when(span_hot, "hot").otherwise("cold"))))
 
 
+def _asked(routed: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Requests as questions: id, campaign, hot table metric and closed date range."""
+    metric_map = F.create_map(*[F.lit(x) for pair in METRIC_BY_ENDPOINT.items() for x in pair])
+    return routed.select("request_id", *CAMPAIGN_KEY, F.element_at(metric_map, F.col("metric")).alias("metric_type"),
+                         F.coalesce(lo, F.expr(MIN_DATE)).alias("lo"), F.coalesce(hi, F.expr(MAX_DATE)).alias("hi"))
+
+
+def days_asked(requests: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """The first and last day that valid requests ask for; None where a request has no bound."""
+    valid = validate_requests(requests).where("error IS NULL")
+    row = valid.agg(F.when(F.count_if(F.col("start").isNull()) == 0, F.min("start")).alias("lo"),
+                    F.when(F.count_if(F.col("end").isNull()) == 0, F.max("end")).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def activity_asked(requests: DataFrame, events: DataFrame, window: str | int = "30 minutes") -> DataFrame:
+    """Active days of the users of requested campaigns, from the days asked for."""
+    start, end = days_asked(requests)
+    campaigns = validate_requests(requests).where("error IS NULL").select(*CAMPAIGN_KEY).distinct()
+    return user_activity(events.join(campaigns, CAMPAIGN_KEY, "left_semi"), start, end, window)
+
+
+def count_customers(asked: DataFrame, activity: DataFrame) -> DataFrame:
+    """(request_id, users): distinct users active in each question's range; no row for none.
+
+    Equal questions are answered once.
+    """
+    keys = [*CAMPAIGN_KEY, "metric_type"]
+    question = [*keys, "lo", "hi"]
+    wanted = asked.select(*question).distinct().withColumn("question", F.struct(*question))
+    activity = activity.join(asked.select(*keys).distinct(), keys, "left_semi")
+    answers = users_in_ranges(wanted, activity_intervals(activity, keys), keys, "question")
+    return asked.join(answers.select("question.*", F.col("value").alias("users")), question).select("request_id", "users")
+
+
+def answer_customers(requests: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every request with its number of distinct customers, whatever its range.
+
+    ``activity`` has active days as :func:`user_activity` gives them. Invalid
+    requests keep their error and have no number.
+    """
+    valid = validate_requests(requests)
+    users = count_customers(_asked(valid.where("error IS NULL"), F.col("start"), F.col("end")), activity)
+    return valid.join(users, "request_id", "left").select(
+        "request_id", F.when(F.col("error").isNull(), F.coalesce("users", F.lit(0))).alias("customers"), "error")
+
+
 def answer_requests(requests: DataFrame, hot: DataFrame, events: DataFrame, days: int = 30,
-                    window: str | int = "30 minutes") -> DataFrame:
-    """Validate, route by end date and answer every request with one count.
+                    window: str | int = "30 minutes", policy: str = "end_date") -> DataFrame:
+    """Validate, route by ``policy`` and answer every request with one count.
 
     hot: events summed from the hot table for the request's tenant, campaign
     and metric, dated in range and not before today - days. cold: distinct
     users with the metric's action dated in range, from raw events. Invalid
-    requests keep their error and get null tier, measure and value.
+    requests keep their error and get null tier, measure and value. The policies
+    are those of :func:`route_requests`: 'end_date' and 'span'.
     """
-    metric_map = F.create_map(*[x for k, v in METRIC_BY_ENDPOINT.items()
-                                for x in (F.lit(k), F.lit(v))])
-    routed = route_requests(validate_requests(requests), days).withColumn(
-        "metric_type", F.element_at(metric_map, F.col("metric")))
-    valid = F.col("error").isNull()
-
-    hot_req = (routed.where(valid & (F.col("tier_end_date") == "hot"))
-               .select("request_id", "tenant_id", "campaign_id", "metric_type",
-                       F.greatest(F.coalesce(F.col("start"), F.date_sub("today", days)),
-                                  F.date_sub("today", days)).alias("lo"),
-                       F.col("end").alias("hi")))
-    h = hot.alias("h")
-    cond = [F.col("q.tenant_id") == F.col("h.tenant_id"),
-            F.col("q.campaign_id") == F.col("h.campaign_id"),
-            F.col("q.metric_type") == F.col("h.metric_type"),
-            F.col("h.metric_date") >= F.col("q.lo"),
-            F.col("q.hi").isNull() | (F.col("h.metric_date") <= F.col("q.hi"))]
-    hot_ans = (hot_req.alias("q").join(h, on=cond, how="inner")
-               .groupBy(F.col("q.request_id").alias("request_id"))
-               .agg(F.sum("h.value").cast("long").alias("hot_value")))
-
-    cold_req = (routed.where(valid & (F.col("tier_end_date") == "cold"))
-                .select("request_id", "tenant_id", "campaign_id", "metric_type",
-                        F.col("start").alias("lo"), F.col("end").alias("hi")))
-    keys = ["tenant_id", "campaign_id", "metric_type"]
-    intervals = activity_intervals(user_activity(events, window), keys)
-    cold_ans = users_in_ranges(cold_req, intervals, keys, "request_id").withColumnRenamed(
-        "value", "cold_value")
-
-    tier_col = F.col("tier_end_date")
-    value = (F.when(~valid, F.lit(None).cast("long"))
-             .when(tier_col == "hot", F.coalesce(F.col("hot_value"), F.lit(0)))
-             .otherwise(F.coalesce(F.col("cold_value"), F.lit(0))))
-    return (routed.select("request_id", "tier_end_date", "error")
-            .join(hot_ans, "request_id", "left").join(cold_ans, "request_id", "left")
-            .select("request_id", tier_col.alias("tier"),
-                    F.when(tier_col == "hot", F.lit("events"))
-                    .when(tier_col == "cold", F.lit("users")).alias("measure"),
-                    value.cast("long").alias("value"), "error"))
+    routed = route_requests(validate_requests(requests), days)
+    tier = F.col(f"tier_{policy}")
+    first_hot_day = F.date_sub("today", days)
+    recent = _asked(routed.where(tier == "hot"), F.greatest(F.col("start"), first_hot_day), F.col("end")).alias("q")
+    cond = [F.col(f"q.{k}") == F.col(f"h.{k}") for k in (*CAMPAIGN_KEY, "metric_type")]
+    events_counted = (recent.join(hot.alias("h"), [*cond, F.col("h.metric_date").between(F.col("q.lo"), F.col("q.hi"))])
+                      .groupBy("q.request_id").agg(F.sum("h.value").cast("long").alias("events")))
+
+    old = requests.join(routed.where(tier == "cold").select("request_id"), "request_id", "left_semi")
+    users_counted = count_customers(_asked(routed.where(tier == "cold"), F.col("start"), F.col("end")),
+                                    activity_asked(old, events, window))
+    return (routed.join(events_counted, "request_id", "left").join(users_counted, "request_id", "left")
+            .select("request_id", tier.alias("tier"),
+                    F.when(tier == "hot", F.lit("events")).when(tier == "cold", F.lit("users")).alias("measure"),
+                    F.when(tier.isNotNull(), F.coalesce("events", "users", F.lit(0))).alias("value"), "error"))

@@ -12,17 +12,7 @@ hot AS (
     WHERE r.tier_end_date = 'hot'
     GROUP BY r.request_id
 ),
-acts AS (
-    SELECT tenant_id, campaign_id, 'impressions' AS metric_type, user_id,
-           CAST(timezone('UTC', ts) AS DATE) AS d
-    FROM ad_events WHERE event_type = 'AD_IMPRESSION' AND user_id IS NOT NULL AND ts IS NOT NULL
-    UNION ALL
-    SELECT tenant_id, campaign_id, 'clicks', user_id, CAST(timezone('UTC', ts) AS DATE)
-    FROM ad_events WHERE event_type = 'AD_CLICK' AND user_id IS NOT NULL AND ts IS NOT NULL
-    UNION ALL
-    SELECT tenant_id, campaign_id, 'click_to_basket', user_id, CAST(timezone('UTC', ts) AS DATE)
-    FROM ({{clicks_converted}}) c WHERE converted AND user_id IS NOT NULL
-),
+acts AS ({{user_actions}}),
 cold AS (
     SELECT r.request_id, count(DISTINCT a.user_id) AS value
     FROM r JOIN acts a
