@@ -26,7 +26,8 @@ from adpulse.llm.text import text_blocks
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _NONE = np.int32(2**31 - 1)
-_KNOWN_CHUNKS = 800_000
+KNOWN_BYTES = 64 << 20
+_LONG_CHUNK = 64
 _LONG = 128
 _SPACES = re.compile(r" (?:\s|$)").search
 _CUT = re.compile(r" (?=\S)").split
@@ -95,11 +96,12 @@ class Codec:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = PairTable(self.ranks)
         self.split = regex.compile(PATTERN).findall
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[str | tuple[str], int] = {}
         self.pool, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.used = 0
 
     def merge(self, rows: np.ndarray) -> np.ndarray:
         """Merge padded rows (padding is -1) until no pair is left; returns them compacted."""
@@ -218,16 +220,26 @@ class Codec:
         return chunks
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of each text."""
-        if len(self.known) > _KNOWN_CHUNKS:
-            self._forget()
+        """The ids of all texts in a row, and the offsets of each text.
+
+        Short chunks stay known for later texts, up to about KNOWN_BYTES of them.
+        """
+        if self.used > KNOWN_BYTES:
+            self.forget()
         parts = [self._chunks(text) for text in texts]
         new = [c for c in set().union(*parts) if c not in self.known]
+        brief = [c for c in new if isinstance(c, str) and len(c) <= _LONG_CHUNK]
+        others = [c for c in new if not isinstance(c, str) or len(c) > _LONG_CHUNK]
         if new:
-            self._learn(new)
+            self._learn(brief + others)
         codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64,
                             sum(map(len, parts)))
         flat, ends = _gather(self.pool, self.ends, codes)
+        for chunk in others:
+            del self.known[chunk]
+        self.ends = self.ends[:len(self.known) + 1].copy()
+        self.pool = self.pool[:self.ends[-1]].copy()
+        self.used += sum(map(len, brief)) + 170 * len(brief)
         return flat, ends[np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(int)]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -258,10 +270,11 @@ def encode(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for block in text_blocks(batches, limit=1 << 20):
+        for block in text_blocks(batches, limit=2 << 20):
             flat, offsets = own.encode([t or "" for t in block.column("text").to_pylist()])
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
             yield pa.RecordBatch.from_arrays([block.column("key"), ids], ["key", "ids"])
+        own.forget()  # the worker lives on for other stages
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(run, f"key {kind}, ids array<int>").withColumnRenamed("key", key)

@@ -81,7 +81,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     ``tokens`` measures a text (default: its words). A leaf takes texts until
     its budget is met, so it exceeds it by less than one text; ties in a
     pass's order (rows that repeat an id) are taken together. Texts without
-    tokens are taken along with the others. All columns of ``docs`` stay.
+    tokens are taken along with the others. All columns of ``docs`` stay, but
+    for one named ``uses``, which is replaced.
     """
     inner = {name: f"__{name}" for name in levels}
     names = list(inner.values())
@@ -111,11 +112,13 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     reached = F.col("before") + F.sum("tokens").over(in_bucket)
     cuts = (ranked.join(filled, [*names, "bucket"]).withColumn("reached", reached)
             .filter("reached >= part").groupBy(*names).agg(F.min("place").alias("cut")))
-    plan = stored(docs.sparkSession, budgets.join(cuts, names, "left"), "mixture-plan")
+    plan = stored(docs.sparkSession, budgets.join(cuts, names, "left").withColumnsRenamed(
+        {c: f"__{c} of leaf" for c in ("whole", "part", "cut")}), "mixture-plan")
     plan = F.broadcast(plan) if plan.count() <= SMALL_LEAVES else plan
-    partly = F.when(F.col("part") > 0, F.coalesce(place <= F.col("cut"), F.lit(True))).otherwise(False)
-    return (marked.join(plan, names).withColumn("uses", F.col("whole").cast("int") + partly.cast("int"))
-            .filter("uses > 0").select(*docs.columns, "uses"))
+    whole, part, cut = (F.col(f"__{c} of leaf") for c in ("whole", "part", "cut"))
+    partly = F.when(part > 0, F.coalesce(F.xxhash64(F.lit(seed), whole, "doc_id") <= cut, F.lit(True))).otherwise(False)
+    return (marked.join(plan, names).withColumn("uses", whole.cast("int") + partly.cast("int"))
+            .filter("uses > 0").select(*[F.col(f"`{c}`") for c in docs.columns if c != "uses"], "uses"))
 
 
 def corpus_levels() -> dict[str, Column]:

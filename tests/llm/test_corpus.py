@@ -197,6 +197,26 @@ def test_mixture_meets_weights(docs, spark):
     assert mixture.mix_sources(docs, {"source": F.col("source")}, {}).select(docs.columns).count() > 0
 
 
+def test_mixture_keeps_columns_of_any_name(spark):
+    names = ["part", "whole", "cut", "uses", "tokens", "bucket", "place", "a.b"]
+    table = spark.createDataFrame([(i, "w w", "s", *range(8)) for i in range(20)],
+                                  ["doc_id", "text", "source", *names])
+    mixed = mixture.mix_sources(table, {"source": F.col("source")}, {}, share=0.5)
+    assert mixed.columns == ["doc_id", "text", "source", "part", "whole", "cut", "tokens", "bucket", "place", "a.b", "uses"]
+    assert {(r.part, r.whole, r.cut, r.uses) for r in mixed.collect()} == {(0, 1, 2, 1)}
+
+
+def test_bpe_forgets_chunks_but_stays_right(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 5_000)
+    codec = bpe.Codec(bpe.vocabulary_path())
+    other = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    for k in range(8):
+        texts = [f"{k} " + " ".join(f"a{k}b{j}" for j in range(30)), "\u4e2d\u6587" * 90, "x" * 300 + f" {k} " + "y" * 80]
+        ids, offsets = codec.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(other.encode_ordinary, texts))
+        assert len(codec.known) < 100 and len(codec.ends) == len(codec.known) + 1
+
+
 def test_licenses(spark):
     rows = [(1, "x y z\nReleased under the MIT License.\nmore words"), (2, "the license of the work"), (3, None),
             (4, "a b c " * 50 + licenses.NOTICES["GPL-3.0-only"] + " d e" * 30), (5, "")]
