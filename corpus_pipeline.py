@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from adpulse.llm import bpe, exact, jaccard, mixture, quality
 from adpulse.llm.text import stored
 
+MIXTURE_SHARE = 0.95
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score at least 0.5; the model is fitted on the labels that are not held out."""
@@ -39,8 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the weighted mixture, each once."""
-    return mixture.mix_sources(docs, mixture.corpus_levels(), mixture.WEIGHTS).select(docs.columns)
+    """Documents of the weighted mixture, each once.
+
+    With a budget of nearly all words, only sources above their weight give any up.
+    """
+    return mixture.mix_sources(docs, mixture.corpus_levels(), mixture.WEIGHTS, share=MIXTURE_SHARE).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
