@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import ADD_TO_CART
+from adpulse.functions.events import AD_IMPRESSION, ADD_TO_CART
 from adpulse.functions.time import seconds_between, utc_date
 from adpulse.operators.attribution import (attribute_impressions, carts_after_click,
                                            clicks_with_conversion, credit_carts)
@@ -88,11 +88,9 @@ def return_on_ad_spend(spark: SparkSession, data_dir: str, window: str = WINDOW)
     cr = credited_carts(table(spark, data_dir, "ad_events"), window)
     revenue = cr.groupBy("tenant_id", "campaign_id").agg(
         F.sum("basket_value_cents").cast("long").alias("revenue"))
-    spend = table(spark, data_dir, "ad_spend").groupBy("tenant_id", "campaign_id").agg(
-        F.sum("spend_cents").cast("long").alias("spend_cents"))
     camps = table(spark, data_dir, "campaigns").select("tenant_id", "campaign_id")
     return (camps.join(revenue, ["tenant_id", "campaign_id"], "left")
-            .join(spend, ["tenant_id", "campaign_id"], "left")
+            .join(_spend(spark, data_dir), ["tenant_id", "campaign_id"], "left")
             .select("tenant_id", "campaign_id",
                     F.coalesce(F.col("revenue"), F.lit(0)).cast("long").alias("revenue_cents"),
                     "spend_cents",
@@ -100,6 +98,51 @@ def return_on_ad_spend(spark: SparkSession, data_dir: str, window: str = WINDOW)
                                  F.col("spend_cents").cast("double")).alias("roas")))
 
 
+def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "ad_spend").groupBy("tenant_id", "campaign_id").agg(
+        F.sum("spend_cents").cast("long").alias("spend_cents"))
+
+
+def campaign_performance_report(spark: SparkSession, data_dir: str, window: str = WINDOW) -> DataFrame:
+    """Every campaign's impressions, reach, clicks, baskets, revenue and spend over all time.
+
+    ``baskets`` counts clicks followed by a cart within the window; revenue is the
+    value of all carts that follow any click so, each cart once.
+    """
+    campaign = ["tenant_id", "campaign_id"]
+    ev = table(spark, data_dir, "ad_events")
+    timed = ev.where(F.col("campaign_id").isNotNull() & F.col("ts").isNotNull())
+    shown = (timed.where(F.col("event_type") == AD_IMPRESSION).groupBy(*campaign, "user_id")
+             .agg(F.count_distinct("event_id").alias("shown"))
+             .groupBy(*campaign).agg(F.sum("shown").alias("impressions"),
+                                     F.count("user_id").alias("reached_users")))
+    clicked = _campaign_clicks(ev, window).groupBy(*campaign).agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if("converted").alias("baskets"))
+    carts = timed.where((F.col("event_type") == ADD_TO_CART) & F.col("basket_value_cents").isNotNull()).select(
+        "event_id", *campaign, "user_id", "session_id", "ts", "basket_value_cents")
+    earned = (carts_after_click(ev, window, carts=carts).where("after_click").groupBy(*campaign)
+              .agg(F.sum("basket_value_cents").cast("long").alias("revenue_cents")))
+    report = table(spark, data_dir, "campaigns").select(*campaign, "campaign_name", "channel")
+    for part in (shown, clicked, earned, _spend(spark, data_dir)):
+        report = report.join(part, campaign, "left")
+    counts = ["impressions", "reached_users", "clicks", "baskets", "revenue_cents"]
+    return report.fillna(0, counts).select(
+        *campaign, "campaign_name", "channel", *counts, "spend_cents",
+        F.try_divide(F.col("clicks").cast("double"), F.col("impressions").cast("double"))
+        .alias("click_through_rate"),
+        F.try_divide(F.col("spend_cents").cast("double"), F.col("clicks").cast("double"))
+        .alias("cost_per_click_cents"))
+
+
+def retargeting_audience(spark: SparkSession, data_dir: str, window: str = WINDOW) -> DataFrame:
+    """Per campaign, the users who clicked its ads but never put anything in the basket after it."""
+    clicks = _campaign_clicks(table(spark, data_dir, "ad_events"), window).where("user_id IS NOT NULL")
+    return (clicks.groupBy("tenant_id", "campaign_id", "user_id")
+            .agg(F.count(F.lit(1)).alias("clicks"), F.max("ts").alias("last_click_ts"),
+                 F.bool_or("converted").alias("_bought"))
+            .where("NOT _bought").drop("_bought"))
+
+
 def top_products_after_click(spark: SparkSession, data_dir: str, window: str = WINDOW,
                              k: int = 10) -> DataFrame:
     """Per tenant, the k products most often added to cart within the window after a click."""

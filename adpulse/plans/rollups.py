@@ -9,6 +9,7 @@ from adpulse.functions.events import AD_CLICK, AD_IMPRESSION, ADD_TO_CART, PRODU
 from adpulse.functions.time import utc_date
 from adpulse.operators.dedup import one_per_event
 from adpulse.operators.facts import campaign_facts, rollup_facts
+from adpulse.operators.overlap import shared_members
 from adpulse.operators.ranking import top_k
 from adpulse.plans._common import WINDOW, table
 from adpulse.plans.attribution import _campaign_clicks
@@ -91,6 +92,22 @@ def cross_campaign_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("tenant_id", "campaigns").agg(F.count(F.lit(1)).alias("users"))
 
 
+def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of a tenant's campaigns, how many users saw ads of both.
+
+    ``overlap`` is the share of these users among all who saw either. Campaigns
+    with much in common compete for one audience.
+    """
+    seen = table(spark, data_dir, "ad_events").where(
+        (F.col("event_type") == AD_IMPRESSION) & F.col("campaign_id").isNotNull()
+        & F.col("user_id").isNotNull()).select("tenant_id", "campaign_id", "user_id")
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return shared_members(seen, ["tenant_id"], "campaign_id", "user_id").select(
+        "tenant_id", F.col("group_a").alias("campaign_a"), F.col("group_b").alias("campaign_b"),
+        F.col("size_a").alias("users_a"), F.col("size_b").alias("users_b"),
+        F.col("shared").alias("shared_users"), (F.col("shared") / either).alias("overlap"))
+
+
 def campaign_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each tenant's top campaigns by clicks per day."""
     ev = table(spark, data_dir, "ad_events").where(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.time import MINUTE_US
 from adpulse.operators.lookups import latest_before, range_lookup
+from adpulse.operators.overlap import shared_members
 from adpulse.operators.sessions import arrival_sessions, gap_sessions
 
 SCHEMA = "event_id long, k string, ts timestamp, arrival long, kind string"
@@ -53,14 +54,17 @@ def test_arrival_sessions_match_a_single_window(spark, seed):
     df = (spark.createDataFrame(_rows(seed), SCHEMA).where(F.col("k").isNotNull())
           .withColumn("arrival_ts", F.col("ts") + F.expr("INTERVAL 1 MINUTE") * (F.col("arrival") % 50))
           .withColumnRenamed("event_id", "seq"))
-    got = arrival_sessions(df, key="k", seq_bucket=16).select("seq", "session_seq", "first_seq")
+    got = arrival_sessions(df, "k", {"rows": F.count(F.lit(1))}, seq_bucket=16).select(
+        "k", "first_seq", "first_ts", "last_ts", "rows")
     w = Window.partitionBy("k").orderBy("seq")
     opens = F.when(F.lag("ts").over(w).isNull(), 1).when(
         F.col("arrival_ts") > F.lag("ts").over(w) + F.expr("INTERVAL 30 MINUTES"), 1).otherwise(0)
     plain = (df.withColumn("b", opens)
              .withColumn("session_seq", F.sum("b").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("first_seq", F.min("seq").over(Window.partitionBy("k", "session_seq")))
-             .select("seq", "session_seq", "first_seq"))
+             .groupBy("k", "session_seq")
+             .agg(F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("first_ts"),
+                  F.max_by("ts", "seq").alias("last_ts"), F.count(F.lit(1)).alias("rows"))
+             .drop("session_seq"))
     assert sorted(got.collect()) == sorted(plain.collect())
 
 
@@ -122,3 +126,24 @@ def test_users_in_ranges_matches_direct_counts(spark, seed):
         users = {u for _, c, u, d in activity if c == campaign
                  and (lo is None or d >= lo) and (hi is None or d <= hi)}
         assert got.get(rid, 0) == len(users), rid
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_shared_members_match_sets(spark, block):
+    rng = random.Random(block)
+    rows = [("t1", f"g{rng.randrange(12)}", rng.randrange(30)) for _ in range(150)]
+    rows += [("t1", f"g{g}", 99) for g in range(12)] + [("t2", "g1", 1), ("t2", "g2", 2)]
+    got = shared_members(spark.createDataFrame(rows + rows[:20], "t string, g string, m long"),
+                         ["t"], "g", "m", block=block)
+    sets = {}
+    for t, g, m in rows:
+        sets.setdefault((t, g), set()).add(m)
+    want = [(t, a, b, len(x), len(y), len(x & y)) for (t, a), x in sets.items()
+            for (u, b), y in sets.items() if t == u and a < b and x & y]
+    assert sorted(map(tuple, got.select("t", "group_a", "group_b", "size_a", "size_b", "shared")
+                      .collect())) == sorted(want)
+
+
+def test_shared_members_of_nobody(spark):
+    nobody = spark.createDataFrame([], "t string, g string, m long")
+    assert shared_members(nobody, ["t"], "g", "m").collect() == []

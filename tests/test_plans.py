@@ -39,6 +39,14 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf0001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [sessions.user_sessions, sessions.tenant_sessions,
+                                 sessions.session_duration_stats, sessions.arrival_order_sessions,
+                                 rollups.campaign_audience_overlap])
+def test_one_scan(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001)).split("\n\n")[0]
+    assert plan.count("Scan parquet") == 1
+
+
 def test_archive_reads_prune_partitions(spark):
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = [(i, "t1", "c1", f"u{i % 3}", "s1", None, base + dt.timedelta(hours=5 * i), "AD_CLICK",
