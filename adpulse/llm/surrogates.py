@@ -26,12 +26,15 @@ KINDS = {
              r"|\+(?=(?:[ ()-]{0,2}\d){8})(?:\d{8,15}|\d{1,3}[ -]?(?:\(\d{1,5}\)|(?<=[ -])\d{1,12})(?:[ -]\d{2,8}){0,5})"
              r"|\(?0\d{1,4}(?:\) ?|[ /-])\d{5,8})(?!\d|\.\d)",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
-    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{40}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})(?![0-9A-Za-z])",
+    "access key": r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "name": r"(?<!\p{L})(?:" + "|".join(WOMEN + MEN) + r")\.? " + _FULL,
 }
 PATTERN = "|".join(KINDS.values())
 _TITLED = f"^(?:{KINDS['name']})$"
 _HEX = "0123456789abcdef"
+#: Country codes of phone numbers: those of one and of two digits; all others have three.
+_COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _hash(key: str, *parts: Column) -> Column:
@@ -63,7 +66,7 @@ def _regrouped(table: DataFrame, key: str) -> DataFrame:
     Each step is a column of its own, so it is worked out once for an entity.
     """
     number = F.col("kind").isin("phone", "card")
-    code = F.when(F.col("kind") == "phone", F.regexp_extract("entity", r"^\+\d{1,3}(?=\D)", 0)).otherwise("")
+    code = F.when(F.col("kind") == "phone", F.regexp_extract("entity", _COUNTRY, 0)).otherwise("")
     table = table.withColumn("start", F.when(number, code))
     table = table.withColumn("rest", F.expr("substring(entity, length(start) + 1)"))
     table = table.withColumn("digits", F.regexp_replace("rest", r"\D", ""))
@@ -95,13 +98,14 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     woman = entity.rlike("(?:ва|на|ая)$")
     cyrillic = entity.rlike(r"^\p{IsCyrillic}+(?:['’-]\p{IsCyrillic}+)*$")
-    code = _hash(key, F.when(F.col("kind") == "secret", F.lower(entity)).otherwise(entity))
+    same = F.when(F.col("kind").isin("secret", "email"), F.lower(entity)).otherwise(entity)
+    code = _hash(key, same)
     latin = _word(code, "bdfghklmnprstvwz", "aeiouaeiouaeioua")
     slavic = _word(code, "бвгдзклмнпрстфхч", "аеиоуаеиоуаеиоуа")
     stem = F.when((F.col("kind") == "name") & cyrillic, slavic).otherwise(latin)
     table = (entities.select("entity").distinct().withColumn("kind", kind)
              .withColumn("stem", F.when(F.col("kind").isin("name", "email"), stem).otherwise(entity)))
-    turn = F.row_number().over(Window.partitionBy("kind", "stem").orderBy("entity")) - 1
+    turn = F.dense_rank().over(Window.partitionBy("kind", "stem").orderBy(same)) - 1
     table = table.withColumn("turn", F.when(turn > 0, turn.cast("string")).otherwise(""))
     ending = (F.when(cyrillic & woman, "ова").when(cyrillic, "ов").otherwise("n"))
     letters = F.when(cyrillic, F.translate("turn", "0123456789", "бвгдзклмнп")).otherwise(
@@ -110,11 +114,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     high, low = _permuted(key, _number(entity, octets) * 256 + _number(entity, octets, 2),
                           _number(entity, octets, 3) * 256 + _number(entity, octets, 4), 1 << 16, 1 << 16)
     address = F.concat_ws(".", F.shiftright(high, 8), high % 256, F.shiftright(low, 8), low % 256)
-    secret = F.substring(code, 1, 40)
+    secret = F.substring(code, F.lit(1), F.length(entity))
+    access = F.concat(F.substring(entity, 1, 4), F.translate(F.substring(code, 1, 16), _HEX, "ABCDEFGHJKLMNPQR"))
     surrogate = (F.when(F.col("kind") == "email", F.concat("stem", "turn", F.lit("@example.org")))
                  .when(F.col("kind") == "name", F.initcap(F.concat("stem", letters, ending)))
                  .when(F.col("kind") == "phone", F.col("number")).when(F.col("kind") == "address", address)
-                 .when(F.col("kind") == "card", F.col("number"))
+                 .when(F.col("kind") == "card", F.col("number")).when(F.col("kind") == "access key", access)
                  .when(entity == F.lower(entity), secret).otherwise(F.upper(secret)))
     return _regrouped(table, key).select("entity", surrogate.alias("surrogate"))
 
@@ -124,14 +129,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Finds mail addresses, phone and card numbers, network addresses, secret
     tokens and names after a form of address. Each word of such a name has one
-    surrogate, whatever the title, also where it stands alone in the same text.
+    surrogate, whatever the title, also where it stands alone in the same text. So
+    have a mail address in any case and an international number in any grouping.
     Null texts stay null with nothing replaced. Rows may repeat an id or lack
     it. Other columns are not read.
     """
     rows = docs.select("doc_id", "text")
     entities = F.regexp_extract_all("text", F.lit(f"({PATTERN})"), F.lit(0))
     words = F.transform(entities, lambda e: F.when(e.rlike(_TITLED), F.filter(
-        F.slice(F.split(e, " "), 2, 9), lambda word: word.rlike(r"^\p{Lu}"))).otherwise(F.array(e)))
+        F.slice(F.split(e, " "), F.lit(2), F.length(e)), lambda word: word.rlike(r"^\p{Lu}"))).otherwise(F.array(e)))
     found = rows.select("doc_id", F.explode(F.flatten(words)).alias("entity")).distinct()
     known = (found.join(surrogate_table(found, key), "entity").groupBy("doc_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("known"),

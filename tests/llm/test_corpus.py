@@ -263,6 +263,21 @@ def test_language_scores_equal_exact_counts(spark, monkeypatch):
     assert {r.doc_id: r.loss_difference for r in found} == pytest.approx(expected, abs=1e-9)
 
 
+def test_surrogates_of_other_spellings(spark):
+    # All people, numbers and keys here are made up for the test.
+    rows = ["Jo.Doe@x.com", "jo.doe@x.com", "JO.DOE@X.COM", "jo.roe@x.com",
+            "+493012345678", "+49 30 12345678", "+49 30 12345679", "0a1b" * 16, "0A1B" * 16, "AKIA" + "Q7" * 8,
+            "Mr Ana de la Cruz de la Vega de la Torre"]
+    found = surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "key").collect()
+    text = [r.text for r in sorted(found)]
+    assert text[0] == text[1] == text[2] != text[3]
+    assert text[5].startswith("+49 ") and text[4] == text[5].replace(" ", "") != text[6].replace(" ", "")
+    assert len(text[7]) == 64 and text[7] == text[8].lower() != rows[7]
+    assert text[9].startswith("AKIA") and len(text[9]) == 20 and text[9] != rows[9]
+    assert not {"Ana", "Cruz", "Vega", "Torre"} & set(text[10].split())
+
+
 def test_surrogates(spark):
     card, mail = "4929348385146306", "jo.34@mail7.example.com"
     rows = [(1, f"Call +1 (017) 555-7713 or {mail}, card {card}."), (2, f"{mail} at 97.51.17.173. Frau Keller"),
