@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from adpulse.operators.metrics import cold_metric, retain
 from adpulse.session import work_path
 from adpulse.sources.hot_table import compact, read_hot_table, upsert_increments, write_snapshot
@@ -50,6 +52,18 @@ def test_a_batch_applied_while_a_snapshot_is_made_still_counts(spark):
     assert _value(spark, store) == [15]
 
 
+def test_many_batches_take_few_files_and_the_last_application_of_each_counts(spark):
+    store = work_path(spark, "hot-many")
+    batches = spark.range(3000).selectExpr(
+        "id AS batch_id", "'t' AS tenant_id", "'c' AS campaign_id", "DATE'2026-05-01' AS metric_date",
+        "explode(array('clicks', 'impressions')) AS metric_type", "2L AS value")
+    upsert_increments(batches, store)
+    assert len(spark.read.parquet(f"{store}/increments").inputFiles()) < 100
+    upsert_increments(batches.where("batch_id < 10 AND metric_type = 'clicks'").withColumn("value", F.lit(1)), store)
+    found = {r.metric_type: r.value for r in read_hot_table(spark, store).collect()}
+    assert found == {"clicks": 5990, "impressions": 5980}
+
+
 def test_carts_count_as_long_as_the_window_is_open(spark):
     click = dt.datetime(2026, 5, 1, 12, tzinfo=dt.timezone.utc)
     rows = [(1, "t", "c", "u", "s", click, "AD_CLICK"),
