@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from adpulse.operators.metrics import cold_metric, retain
-from adpulse.plans.hot import retain_hot_metrics
+from adpulse.plans.hot import rebuild_hot_metrics, retain_hot_metrics
 from adpulse.schemas import AD_EVENTS
 from adpulse.session import work_path
 from adpulse.sources.hot_table import compact, read_hot_table, upsert_increments, write_snapshot
@@ -85,6 +85,13 @@ def test_retention_over_many_batches_takes_few_files(spark, tmp_path):
     assert len(spark.read.parquet(f"{store}/increments").inputFiles()) < 100
 
 
+def test_a_rebuild_over_many_batches_takes_few_files(spark, tmp_path):
+    store = work_path(spark, "hot-rebuilt")
+    rows = rebuild_hot_metrics(spark, _tables(spark, tmp_path), store=store).collect()
+    assert {r.metric_date: r.value for r in rows} == {DAY - dt.timedelta(days=1): 1, DAY: 500}
+    assert len(spark.read.parquet(f"{store}/increments").inputFiles()) < 100
+
+
 def test_carts_count_as_long_as_the_window_is_open(spark):
     click = dt.datetime(2026, 5, 1, 12, tzinfo=dt.timezone.utc)
     rows = [(1, "t", "c", "u", "s", click, "AD_CLICK"),
