@@ -2,8 +2,12 @@
 
 Vectors are brought to unit length and rounded to int8. What rounding takes
 away has a known length for each vector, so the product of two rounded vectors
-bounds their cosine from above. Only pairs whose bound reaches the threshold
-are computed again in double precision.
+bounds their cosine from both sides. Only pairs whose bounds leave open whether
+they reach the threshold are computed again in double precision.
+
+Pairs of tiles are formed where they are compared: each task reads two groups of
+tiles from the shared folder, so what is written grows with the number of vectors
+and not with its square.
 """
 
 from __future__ import annotations
@@ -50,28 +54,29 @@ def _tile(ids: list[int], rows: list[np.ndarray]) -> pa.RecordBatch:
 
 
 class _Rounded:
-    """A tile with its int8 form, the scale of each row and the length of its rounding error."""
+    """A tile with its form rounded to int8 steps and the length of each row's rounding error."""
 
-    def __init__(self, tile: dict):
-        self.ids = np.array(tile["ids"], np.int64)
-        self.exact = np.frombuffer(tile["data"], np.float64).reshape(len(self.ids), tile["width"])
-        self.scale = np.abs(self.exact).max(1) / 127
-        self.codes = np.rint(self.exact / self.scale[:, None]).astype(np.int8)
-        self.error = np.linalg.norm(self.exact - self.codes * self.scale[:, None], axis=1) + 1e-12
+    def __init__(self, ids: list[int], width: int, data: bytes):
+        self.ids = np.array(ids, np.int64)
+        self.exact = np.frombuffer(data, np.float64).reshape(len(self.ids), width)
+        scale = np.abs(self.exact).max(1, keepdims=True) / 127
+        rounded = np.rint(self.exact / scale).astype(np.int8) * scale
+        self.error = np.linalg.norm(self.exact - rounded, axis=1)
+        self.rounded = rounded.astype(np.float32)
 
 
-def _links(left: _Rounded, right: _Rounded, threshold: float) -> Iterator[pa.RecordBatch]:
+def _links(left: _Rounded, right: _Rounded, same: bool, threshold: float) -> Iterator[pa.RecordBatch]:
     """For strips of rows: linked vectors, their number of links and the smallest id they reach."""
-    same = left is right
-    kind = np.float32 if left.exact.shape[1] <= 1000 else np.float64  # exact for sums of int8 products
-    other = right.codes.astype(kind).T
+    # A product differs from the cosine by the rounding to int8 and by that of single precision.
+    apart = left.error + (1 + left.error) * right.error.max() + 1e-6 + 2e-7 * left.exact.shape[1]
     for at in range(0, len(left.ids), _STRIP):
         strip = slice(at, at + _STRIP)
-        product = left.codes[strip].astype(kind) @ other
-        bound = product * left.scale[strip, None] * right.scale
-        bound += (1 + left.error[strip, None]) * right.error + left.error[strip, None]
-        row, column = np.nonzero(bound >= threshold)
-        linked = np.zeros(bound.shape, bool)
+        product = left.rounded[strip] @ right.rounded.T
+        near = product >= (threshold - apart[strip, None]).astype(np.float32)
+        if not near.any():
+            continue
+        linked = product >= (threshold + apart[strip, None]).astype(np.float32)
+        row, column = np.nonzero(near & ~linked)
         for k in range(0, len(row), 1 << 16):
             r, c = row[k:k + (1 << 16)], column[k:k + (1 << 16)]
             linked[r, c] = np.einsum("ij,ij->i", left.exact[at + r], right.exact[c]) >= threshold
@@ -108,18 +113,23 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     tiles = stored(spark, rows.repartition(parts).mapInArrow(
         _tiles, "ids array<long>, width int, data binary"), "tiles")
     tiles = stored(spark, tiles.withColumn("tile", F.monotonically_increasing_id()), "numbered-tiles")
-    names = tiles.select("tile", "width").withColumnRenamed("tile", "other")
-
-    def compare(pair: pa.Table) -> pa.Table:
-        own = [_Rounded(tile) for tile in pair.select(["ids", "width", "data"]).to_pylist()]
-        batches = list(_links(own[0], own[-1], threshold))
-        empty = np.empty(0, np.int64)
-        return pa.Table.from_batches(batches or [_found(empty, empty, empty)])
-
-    pairs = tiles.join(names, "width").select(
-        F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), "ids", "width", "data")
-    found = stored(spark, pairs.groupBy("a", "b").applyInArrow(
-        compare, "vec_id long, reached long, links long"), "vector-links")
+    others = tiles.select([F.col(c).alias(f"other_{c}") for c in tiles.columns])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                pair = batch.slice(k, 1).to_pylist()[0]
+                left = _Rounded(pair["ids"], pair["width"], pair["data"])
+                right = _Rounded(pair["other_ids"], pair["width"], pair["other_data"])
+                yield from _links(left, right, pair["tile"] == pair["other_tile"], threshold)
+
+    # Of the two orders of a pair one is taken, as a hash decides, so that tasks get equal shares.
+    first, second = F.least("tile", "other_tile"), F.greatest("tile", "other_tile")
+    taken = (F.col("tile") == first) == (F.pmod(F.xxhash64(first, second), F.lit(2)) == 0)
+    pairs = tiles.join(others.hint("shuffle_replicate_nl"), (F.col("width") == F.col("other_width"))
+                       & ((F.col("tile") == F.col("other_tile")) | taken))
+    found = stored(spark, pairs.select("tile", "ids", "width", "data", "other_tile", "other_ids", "other_data")
+                   .mapInArrow(compare, "vec_id long, reached long, links long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))
     groups = groups.toDF("vec_id", "component_id")
