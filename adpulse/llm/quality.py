@@ -21,6 +21,8 @@ BITS = 18
 LENGTHS = (2, 3)
 DAMPING = 40.0
 SAMPLE_ROWS = 8_000
+# Work space is about thirty times as large as a block of text.
+BLOCK_BYTES = 512 << 10
 
 
 class _Grams:
@@ -60,7 +62,7 @@ def _unit(values: np.ndarray) -> float:
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grams = _Grams()
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, limit=BLOCK_BYTES):
         yield pa.RecordBatch.from_arrays(
             [block.column("label"), ragged(list(grams.of(block.column("text"))), pa.int32())],
             ["label", "grams"])
@@ -125,7 +127,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataF
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (gain, scale, bias), grams = shared.value, _Grams()
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
             margins = np.array([gain[g].sum() / _unit(scale[g]) + bias
                                 for g in grams.of(block.column("text"))], np.float64)
             scores = 1 / (1 + np.exp(-3 * np.clip(margins, -100, 100)))

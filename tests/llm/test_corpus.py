@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -332,3 +334,13 @@ def test_empty_tables(spark, docs):
                    language.score(none, language.train(none.withColumn("target", F.lit(True)))),
                    quality.score(none, quality.fit([], np.empty(0)))):
         assert result.count() == 0
+
+
+def test_work_space_of_the_quality_scores_is_bounded():
+    batch = pa.RecordBatch.from_pydict({"text": ["good text " * 200] * 2000, "label": [1] * 2000})
+    tracemalloc.start()
+    try:
+        assert sum(len(rows) for rows in quality._features([batch])) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
