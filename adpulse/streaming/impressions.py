@@ -29,6 +29,8 @@ SESSION_KEY = ["tenant_id", "user_id", "session_id"]
 # holds the largest event time so far.
 CARRIED = ("event_id bigint, tenant_id string, user_id string, session_id string, campaign_id string, "
            "event_type string, ts timestamp, at timestamp")
+# A task gets about this many events at most, however many a micro-batch holds.
+TASK_EVENTS = 500_000
 ANSWERS = ("click_event_id bigint, tenant_id string, campaign_id string, click_ts timestamp, "
            "impression_event_id bigint, impression_ts timestamp")
 
@@ -65,6 +67,19 @@ def _left_over(events: DataFrame, newest_us: int | None, watermark: str, gap: st
             .unionByName(clock, allowMissingColumns=True))
 
 
+def _spread(events: DataFrame) -> None:
+    """Let the shuffles of a micro-batch grow with its events, so that the memory of a task does not.
+
+    Streams plan without adaptive execution for the sake of their state. This one keeps
+    none in Spark, so small partitions can be joined again. Only the stream's own session
+    is changed.
+    """
+    conf = events.sparkSession.conf
+    width = max(int(conf.get("spark.sql.shuffle.partitions")), events.count() // TASK_EVENTS + 1)
+    conf.set("spark.sql.shuffle.partitions", str(width))
+    conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def attribute_batches(work: str, watermark: str = "10 seconds", gap: str = "30 minutes"):
     """foreachBatch writer: answer the batch's clicks and leave what the next batch needs."""
     columns = ["event_id", *SESSION_KEY, "campaign_id", "event_type", "ts"]
@@ -75,6 +90,7 @@ def attribute_batches(work: str, watermark: str = "10 seconds", gap: str = "30 m
         in_session = F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
         events = (batch.where(in_session).withColumn("at", F.col("ts"))
                   .unionByName(carried.where("tenant_id IS NOT NULL")))
+        _spread(events)
         labelled = gap_sessions(events, SESSION_KEY, ts="at", gap=gap, dedup=True).persist()
         alone = batch.where(~in_session & (F.col("event_type") == AD_CLICK)).select(
             F.col("event_id").alias("click_event_id"), "tenant_id", "campaign_id", F.col("ts").alias("click_ts"))
