@@ -39,7 +39,8 @@ from adpulse.llm.text import Words, mix, ragged, stored, text_blocks
 CROWD = 40
 BLOCK_ROWS = 1024
 SKETCH_BITS = 1 << 17
-_SMALL_IDS = 1_000_000
+MARKED_CELLS = 1 << 26
+_SMALL_PAIRS = 1_000_000
 
 
 class Bands:
@@ -147,16 +148,22 @@ def _sets(width: int):
     return run
 
 
-def _without_crowds(members: DataFrame, bands: Bands) -> DataFrame:
-    """Leave out crowded signatures of documents that have few enough of them to spare."""
-    sizes = members.groupBy("signature").agg(F.count("*").alias("members"))
+def _met(members: DataFrame, bands: Bands) -> DataFrame:
+    """(centre, doc_id): one document for each signature, next to all others that have it.
+
+    Documents leave out crowded signatures if they have few enough of them to spare. From
+    the deal by ``doc_id`` on, all rows of a document stay in one task.
+    """
+    sizes = members.groupBy("signature").agg(
+        F.count("*").alias("members"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"))
     crowded = (F.col("members") > CROWD) & (F.col("signature").bitwiseAND(4096) == 0)
-    band = F.col("signature").bitwiseAND(4095).cast("int")
-    spare = F.element_at(F.array(*map(F.lit, bands.spare)), band + 1)
-    crowds = F.sum(crowded.cast("int")).over(Window.partitionBy("doc_id", band))
-    return (members.join(sizes.filter("members > 1"), "signature")
-            .withColumn("spared", crowded & (crowds <= spare))
-            .filter("not spared").select("signature", "doc_id"))
+    rows = (members.join(sizes.filter("members > 1"), "signature")
+            .select("doc_id", "centre", F.col("signature").bitwiseAND(4095).cast("int").alias("band"),
+                    crowded.alias("crowded")).repartition("doc_id"))
+    crowds = F.sum(F.col("crowded").cast("int")).over(Window.partitionBy("doc_id", "band"))
+    spare = F.element_at(F.array(*map(F.lit, bands.spare)), F.col("band") + 1)
+    return (rows.withColumn("spared", F.col("crowded") & (crowds <= spare))
+            .filter("not spared and doc_id != centre").select("centre", "doc_id").distinct())
 
 
 def _may_be_similar(percent: int, apart: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -173,7 +180,8 @@ def _rated(percent: int):
                 apart[k] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()
             near = _may_be_similar(percent, apart, *(batch.column(c).to_numpy() for c in ("other", "size")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("centre"), batch.column("doc_id"), pa.array(near)], ["centre", "doc_id", "near"])
+                [*(batch.column(c) for c in ("centre", "doc_id", "size", "y")), pa.array(near)],
+                ["centre", "doc_id", "size", "sketch", "near"])
     return run
 
 
@@ -204,30 +212,49 @@ def _in_blocks(rows: DataFrame, crowds: DataFrame) -> DataFrame:
             .drop("other", "blocks"))
 
 
-def _gathered(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+def _gathered(met: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """(centre, doc_id) such that similar documents that meet have a centre in common, or one is the other's.
 
     Documents whose sketch is far from that of all they meet are left out.
     """
-    spark = members.sparkSession
-    centre = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]
-    centres = members.groupBy("signature").agg(centre.alias("centre"))
-    pairs = members.join(centres, "signature").filter("doc_id != centre").select("centre", "doc_id").distinct()
-    known = profiles.filter("sketch is not null").select("doc_id", F.col("n_shingles").alias("size"), "sketch")
-    both = (pairs.join(known.withColumnRenamed("sketch", "y"), "doc_id")
-            .join(known.toDF("centre", "other", "x"), "centre"))
-    rated = stored(spark, both.mapInArrow(_rated(percent), "centre long, doc_id long, near boolean"), "rated")
+    spark = met.sparkSession
+    known = profiles.filter("sketch is not null").select("doc_id", "n_shingles", "sketch")
+    both = (met.join(known, "doc_id").select("centre", "doc_id", F.col("n_shingles").alias("size"),
+                                             F.col("sketch").alias("y"))
+            .join(known.alias("c"), F.col("centre") == F.col("c.doc_id"))
+            .select("centre", met["doc_id"], "size", "y", F.col("n_shingles").alias("other"),
+                    F.col("sketch").alias("x")))
+    rated = stored(spark, both.mapInArrow(
+        _rated(percent), "centre long, doc_id long, size long, sketch binary, near boolean"), "rated")
     crowds = rated.groupBy("centre").agg(F.count("*").alias("n"), F.bool_and("near").alias("near"))
-    more = (_in_blocks(rated, crowds.filter("n > 1 and not near")).join(known, "doc_id")
+    more = (_in_blocks(rated, crowds.filter("n > 1 and not near").drop("near"))
             .groupBy("centre", "low", "high").applyInArrow(_clustered(percent), "centre long, doc_id long"))
     found = rated.filter("near").select("centre", "doc_id").union(more)
     return stored(spark, found.filter("doc_id != centre").distinct(), "gathered")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each document next to its centre: centre, doc_id, size, differences, similar."""
-    left = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("x"))
-    both = pairs.join(left, "centre").join(sets.withColumnRenamed("shingles", "y"), "doc_id")
+def _sets_of(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """doc_id and shingles of the rows whose id is in ``ids``, and of a few others.
+
+    Texts stay where they are read: a table of marked cells tells which are wanted. Its
+    size has a bound; with very many ids more texts come along that are not.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(MARKED_CELLS))
+    marks = (ids.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(cell % 64 as int)))").alias("bits")))
+    wanted = (rows.withColumn("cell", cell).withColumn("word", F.expr("cell div 64"))
+              .join(F.broadcast(marks), "word").filter("getbit(bits, cast(cell % 64 as int)) = 1"))
+    return wanted.select("doc_id", "text").mapInArrow(_sets(width), "doc_id long, shingles array<long>")
+
+
+def _compared(rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document next to its centre: centre, doc_id, size, differences, similar.
+
+    Each set is sent to its centre once; very many pairs are joined with the sets before.
+    """
+    centres = _sets_of(rows, pairs.select(F.col("centre").alias("doc_id")), width).toDF("centre", "x")
+    others = _sets_of(rows, pairs.select("doc_id"), width).withColumnRenamed("shingles", "y")
+    both = others.join(F.broadcast(pairs) if pairs.count() <= _SMALL_PAIRS else pairs, "doc_id").join(centres, "centre")
     apart = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
     both = both.select("centre", "doc_id", F.size("x").alias("other"), F.size("y").alias("size"),
                        apart.alias("differences"))
@@ -287,14 +314,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         "doc_id long, n_shingles long, twin long, signatures array<long>, sketch binary"), "profiles")
     single = profiles.select(F.explode("signatures").alias("signature"), "doc_id")
     members = stored(spark, shared_codes(single, "signature"), "members")
-    members = stored(spark, _without_crowds(members, bands), "members")
-    pairs = _gathered(members, profiles, percent)
-    ids = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= _SMALL_IDS else ids
-    sets = stored(spark, rows.join(ids, "doc_id", "left_semi")
-                  .mapInArrow(_sets(width), "doc_id long, shingles array<long>"), "sets")
+    pairs = _gathered(_met(members, bands), profiles, percent)
     links = profiles.filter("doc_id != twin").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
-    compared = stored(spark, _compared(pairs, sets, percent), "compared")
+    compared = stored(spark, _compared(rows, pairs, width, percent), "compared")
     found = connected_components(links.union(_links(compared, percent)))
     return (profiles.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -3,7 +3,9 @@
 All texts here are made up for the tests.
 """
 
+import contextlib
 import hashlib
+import io
 import math
 import os
 import random
@@ -136,6 +138,32 @@ def test_similar_documents_that_meet_around_another_one(spark, monkeypatch):
     assert len(set(label)) < len(rows)
 
 
+@pytest.mark.parametrize("small_pairs,cells,times", [(1_000_000, 1 << 26, 2), (0, 64, 3)])
+def test_similar_groups_move_few_sets_and_no_texts(spark, docs, monkeypatch, tmp_path, small_pairs, cells, times):
+    """Shuffles carry the sets of centres, those of other documents and, with very many pairs, these once more."""
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs, plans = spark.read.parquet(str(tmp_path / "docs")), {}
+    want = sorted(map(str, jaccard.similar_groups(docs, 3, 90).collect()))
+
+    def explained(session, rows, name, stored=jaccard.stored):
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            rows.explain("formatted")
+        plans[name] = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", out.getvalue())
+        return stored(session, rows, name)
+
+    monkeypatch.setattr(jaccard, "stored", explained)
+    monkeypatch.setattr(jaccard, "_SMALL_PAIRS", small_pairs, raising=False)
+    monkeypatch.setattr(jaccard, "MARKED_CELLS", cells, raising=False)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, jaccard.similar_groups(docs, 3, 90).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert not [x for plan in plans.values() for x in plan if re.search(r"\btext#", x)]
+    assert sum(len(re.findall(r"\b(?:x|y|shingles)#", x)) for x in plans["compared"]) == times
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 70), (80, 80), (90, None)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
